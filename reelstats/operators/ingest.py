@@ -119,14 +119,16 @@ def newest_video_items(video_items: DataFrame) -> DataFrame:
     return latest.select("id", "r.*")
 
 
-def flatten_videos(items: DataFrame) -> DataFrame:
+def flatten_videos(items: DataFrame, keep=()) -> DataFrame:
     """Nested video resources to the flat metadata columns.
 
     Only ``id`` is required; a missing branch gives nulls.  Counters are
-    whole-number text; anything else becomes null.
+    whole-number text; anything else becomes null.  Columns in ``keep``
+    (such as ``fetched_at``) are carried along.
     """
     sn, st = F.col("snippet"), F.col("statistics")
     return items.select(
+        *keep,
         F.col("id").alias("video_id"),
         sn.getField("channelId").alias("channel_id"),
         sn.getField("title").alias("title"),
@@ -201,42 +203,57 @@ def comment_crawls(thread_pages: DataFrame) -> DataFrame:
     ).select("video_id", "fetched_at", "c.*")
 
 
-def newest_comments(crawls: DataFrame) -> DataFrame:
-    """One row per comment id from its newest crawl; null ids are dropped.
+COMMENT_CRAWL_FIELDS = [
+    "fetched_at",
+    "like_count",
+    "video_id",
+    "parent_id",
+    "author",
+    "text",
+    "published_at",
+    "reply_count",
+]
+
 
-    The maximum of a struct led by ``fetched_at`` picks the newest crawl
-    and breaks exact ties on the remaining fields, so the result never
-    depends on file order.  The aggregate is keyed by comment id, which is
-    spread evenly even when one video holds a large share of the pages.
+def latest_comment_crawls(crawls: DataFrame) -> DataFrame:
+    """The newest crawl of each comment id, raw fields and ``fetched_at`` kept.
+
+    The maximum of a struct led by ``fetched_at`` picks the newest crawl and
+    breaks exact ties on the remaining fields, so the result never depends
+    on file order, and taking it again over its own output plus new crawls
+    gives the same answer as over all crawls at once (merges are
+    associative and idempotent).  The aggregate is keyed by comment id,
+    which is spread evenly even when one video holds a large share of the
+    pages.  Null ids are dropped.
     """
-    fields = [
-        "fetched_at",
-        "like_count",
-        "video_id",
-        "parent_id",
-        "author",
-        "text",
-        "published_at",
-        "reply_count",
-    ]
     latest = (
         crawls.where(F.col("comment_id").isNotNull())
         .groupBy("comment_id")
-        .agg(F.max(F.struct(*fields)).alias("r"))
+        .agg(F.max(F.struct(*COMMENT_CRAWL_FIELDS)).alias("r"))
     )
+    return latest.select("comment_id", *[F.col(f"r.{c}").alias(c) for c in COMMENT_CRAWL_FIELDS])
+
+
+def comment_table(latest: DataFrame) -> DataFrame:
+    """Typed flat comment columns from newest-crawl rows."""
     return latest.select(
-        F.col("r.video_id").alias("video_id"),
+        "video_id",
         "comment_id",
-        F.col("r.parent_id").alias("parent_id"),
-        F.col("r.author").alias("author"),
-        F.col("r.text").alias("text"),
-        F.col("r.like_count").alias("like_count"),
-        parse_instant(F.col("r.published_at")).alias("published_at"),
-        F.col("r.reply_count").alias("reply_count"),
-        F.col("r.parent_id").isNotNull().alias("is_reply"),
+        "parent_id",
+        "author",
+        "text",
+        "like_count",
+        parse_instant("published_at").alias("published_at"),
+        "reply_count",
+        F.col("parent_id").isNotNull().alias("is_reply"),
     )
 
 
+def newest_comments(crawls: DataFrame) -> DataFrame:
+    """One typed row per comment id from its newest crawl."""
+    return comment_table(latest_comment_crawls(crawls))
+
+
 def flat_comments(thread_pages: DataFrame) -> DataFrame:
     """The flat comments table: one row per comment id, newest crawl."""
     return newest_comments(comment_crawls(thread_pages))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,16 +27,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming state, merge tables written by the incremental jobs and
     lineage cuts all live under it, so an executor or driver restart finds
-    them again.  Raises when the session names none: a machine-local
-    fallback would be lost with the machine.
+    them again.  Only a local-mode session without a setting gets a fresh
+    folder of its own (and keeps it for the session); on a cluster a
+    machine-local folder would be lost with the machine, so the setting is
+    required there.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a shared folder before running incremental jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a shared folder before running incremental jobs"
+            )
+        root = tempfile.mkdtemp(prefix="reelstats-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
