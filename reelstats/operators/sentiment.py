@@ -23,6 +23,8 @@ per comment id (pre-aggregated map-side) and joined back to the comments.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +32,32 @@ from reelstats.functions import rnd
 from reelstats.functions.text import SYMBOL_CLASS, WS_CLASS
 from reelstats.operators.common import small_lookup
 
-BOOSTER_DECAY = (1.0, 0.95, 0.9)
-EXCLAMATION_STEP = 0.292
+BOOSTER_DECAY = ("1", "0.95", "0.9")
+EXCLAMATION_STEP = "0.292"
 EXCLAMATION_CAP = 4
 NORMALIZER = 15.0
 POSITIVE_AT = 0.05
 
 _PUNCT_EDGES = r"^\p{Punct}+|\p{Punct}+$"
 
+# Valences carry at most three decimals; scores are summed as exact
+# decimals so that contributions which cancel give exactly zero (and no
+# exclamation bonus), whatever order the sum runs in.
+VALENCE_TYPE = "decimal(9,3)"
+
+
+def _dec(x: str) -> F.Column:
+    return F.lit(Decimal(x))
+
+
+def _sign(c: F.Column) -> F.Column:
+    return F.when(c > 0, F.lit(1)).when(c < 0, F.lit(-1)).otherwise(F.lit(0))
+
 
 def _lexicon_parts(lexicon: DataFrame):
-    lex = small_lookup(lexicon.select("token", "valence", "kind"))
+    lex = small_lookup(
+        lexicon.select("token", F.col("valence").cast(VALENCE_TYPE).alias("valence"), "kind")
+    )
     words = lex.where(F.col("kind") == "word").select(
         F.col("token").alias("tok"), F.col("valence").alias("v")
     )
@@ -84,13 +101,15 @@ def word_contributions(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
             F.col("valence").alias(f"val{k}"),
         )
         hits = hits.join(m, f"p{k}", "left")
-    boost = F.lit(0.0)
-    negate = F.lit(1.0)
+    boost = None
+    negate = None
     for k, decay in zip((1, 2, 3), BOOSTER_DECAY):
         kind, val = F.col(f"kind{k}"), F.col(f"val{k}")
-        boost = boost + F.when(kind == "booster", val * F.lit(decay)).otherwise(F.lit(0.0))
-        negate = negate * F.when(kind == "negation", val).otherwise(F.lit(1.0))
-    adjusted = (F.col("v") + F.signum("v") * boost) * negate
+        b = F.when(kind == "booster", val * _dec(decay)).otherwise(_dec("0"))
+        n = F.when(kind == "negation", val).otherwise(_dec("1"))
+        boost = b if boost is None else boost + b
+        negate = n if negate is None else negate * n
+    adjusted = (F.col("v") + _sign(F.col("v")) * boost) * negate
     return hits.select("comment_id", adjusted.alias("x"))
 
 
@@ -105,11 +124,13 @@ def emoji_contributions(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def compound_score(s, n_exclaim):
-    """Normalise a valence sum (with its exclamation bonus) into [-1, 1], 4 dp."""
-    bonus = F.signum(s) * F.least(n_exclaim, F.lit(EXCLAMATION_CAP)).cast("double") * F.lit(
-        EXCLAMATION_STEP
-    )
-    boosted = s + bonus
+    """Normalise a valence sum (with its exclamation bonus) into [-1, 1], 4 dp.
+
+    The bonus is added exactly; only the final normalisation is in floating
+    point.
+    """
+    bonus = _sign(s) * F.least(n_exclaim, F.lit(EXCLAMATION_CAP)) * _dec(EXCLAMATION_STEP)
+    boosted = (s + bonus).cast("double")
     return rnd(boosted / F.sqrt(boosted * boosted + F.lit(NORMALIZER)), 4)
 
 
@@ -135,7 +156,7 @@ def score_sentiment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     sums = contributions.groupBy("comment_id").agg(F.sum("x").alias("_s"))
     n_exclaim = F.length("text") - F.length(F.replace(F.col("text"), F.lit("!"), F.lit("")))
-    s = F.coalesce(F.col("_s"), F.lit(0.0))
+    s = F.coalesce(F.col("_s"), _dec("0"))
     compound = F.when(s != 0, compound_score(s, F.coalesce(n_exclaim, F.lit(0)))).otherwise(
         F.lit(0.0)
     )
