@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions import ratio, rnd
+from reelstats.operators.common import join_groups
 
 BY = ("channel_id",)
 
@@ -55,7 +56,7 @@ def country_concentration(country_exports: DataFrame, by: Sequence[str] = BY) ->
     totals = per_country.groupBy(*by).agg(
         F.sum("v").alias("_t"), F.count("*").alias("n_countries"), F.max("v").alias("_max")
     )
-    shares = per_country.join(totals.where(F.col("_t") > 0), list(by), "inner")
+    shares = join_groups(per_country, totals.where(F.col("_t") > 0), by, "inner")
     return shares.groupBy(*by).agg(
         F.first("n_countries").alias("n_countries"),
         rnd(ratio(F.first("_max"), F.first("_t")), 4).alias("top_share"),
@@ -83,7 +84,7 @@ def view_sources_matrix(
     )
     wide = rows.groupBy(*by).pivot("_src", [*sources, "OTHER"]).agg(F.sum("views"))
     channels = source_exports.select(*by).distinct()
-    out = channels.join(wide, list(by), "left")
+    out = join_groups(channels, wide, by, "left")
     return out.select(
         *by,
         *[F.coalesce(F.col(s), F.lit(0).cast("bigint")).alias(s) for s in [*sources, "OTHER"]],

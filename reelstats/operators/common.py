@@ -42,6 +42,26 @@ def top_k(
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on group keys where a null key matches a null key.
+
+    ``groupBy`` keeps rows with a null key as one group, so per-group values
+    joined back onto rows must treat null as a key too (a plain join would
+    drop them).  Spark still plans this as an equi-join (sort-merge or
+    broadcast hash).  The result keeps the left side's key columns.
+    """
+    keys = list(keys)
+    renamed = right.select(
+        *[F.col(k).alias(f"__key_{k}") for k in keys],
+        *[F.col(c) for c in right.columns if c not in keys],
+    )
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"__key_{k}"))
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, how).drop(*[f"__key_{k}" for k in keys])
+
+
 def attach_group_values(df: DataFrame, by: Sequence[str], *aggs: Column) -> DataFrame:
     """Join per-group aggregates back onto every row of the group.
 
@@ -49,4 +69,4 @@ def attach_group_values(df: DataFrame, by: Sequence[str], *aggs: Column) -> Data
     partial aggregate plus a join, so no single task has to hold a hot
     group's rows; adaptive execution broadcasts the small aggregate.
     """
-    return df.join(df.groupBy(*by).agg(*aggs), list(by), "left")
+    return join_groups(df, df.groupBy(*by).agg(*aggs), by, "left")

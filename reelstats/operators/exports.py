@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import parse_day, parse_instant, ratio, rnd, standardize_id
+from reelstats.operators.common import join_groups
 
 DAILY_METRICS = [
     "views",
@@ -94,7 +95,7 @@ def with_share_of_total(
     broadcasts them once their size is known.
     """
     totals = df.groupBy(*by).agg(F.sum(value).alias("_total"))
-    joined = df.join(totals, list(by), "left")
+    joined = join_groups(df, totals, by, "left")
     return joined.withColumn(
         "pct_of_total_views",
         rnd(ratio(F.col(value), F.col("_total")) * F.lit(100.0), digits),

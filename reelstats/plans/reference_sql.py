@@ -598,7 +598,8 @@ SEARCH_TITLES = _q(
 SELECT r.channel_id, r.video_id, r.title, c.n_matched, c.n_total
 FROM video_report r JOIN (
   SELECT channel_id, count(*) FILTER (WHERE coalesce(contains(lower(title), 'guide'), false)) AS n_matched,
-    count(*) AS n_total FROM video_report GROUP BY channel_id) c ON r.channel_id = c.channel_id
+    count(*) AS n_total FROM video_report GROUP BY channel_id) c
+  ON r.channel_id IS NOT DISTINCT FROM c.channel_id
 WHERE coalesce(contains(lower(r.title), 'guide'), false)
 """
 )

@@ -9,8 +9,9 @@ micro-batches of at most ``max_files`` files, then stop.
 * comment and video-detail merges fold each micro-batch into a versioned
   table with an associative newest-wins reduction, so any split or order
   of arrival, and any replay, ends in the same table;
-* comment counts are a streaming de-duplication plus aggregation, with
-  updated rows merged into a table;
+* comment counts are re-derived per micro-batch from the merged comments
+  and the set of videos seen, since a comment's newest crawl decides the
+  video it counts for;
 * weekly views keep, per channel and week, the newest export of each day
   as ``applyInPandasWithState`` state, so a late revision replaces the
   day's numbers instead of adding to them.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from reelstats.functions import parse_day, parse_instant, week_end
+from reelstats.functions import parse_day, week_end
 from reelstats.operators import ingest, trends
 from reelstats.session import configure
 from reelstats.sources.schemas import EXPORT_SCHEMAS, LANDED_SCHEMAS
@@ -118,36 +119,9 @@ def merge_video_fetches(
     return table
 
 
-def comment_count_updates(pages: DataFrame) -> DataFrame:
-    """Streaming per-video comment counts; a page crawled twice adds nothing.
-
-    Each page contributes a marker row so videos whose pages hold no
-    comments still appear with zero counts.  De-duplication on the comment
-    id keeps one row per comment in state (the exact-distinct cost).
-    """
-    crawls = ingest.comment_crawls(pages).where(F.col("comment_id").isNotNull()).select(
-        "video_id",
-        "comment_id",
-        "parent_id",
-        parse_instant("published_at").alias("published_at"),
-    )
-    markers = pages.select(
-        "video_id",
-        F.lit(None).cast("string").alias("comment_id"),
-        F.lit(None).cast("string").alias("parent_id"),
-        F.lit(None).cast("timestamp").alias("published_at"),
-    )
-    rows = crawls.unionByName(markers).dropDuplicates(["video_id", "comment_id"])
-    has_id = F.col("comment_id").isNotNull()
-    return rows.groupBy("video_id").agg(
-        F.count("comment_id").alias("n_comments"),
-        F.count_if(has_id & F.col("parent_id").isNull()).alias("n_top_level"),
-        F.count_if(has_id & F.col("parent_id").isNotNull()).alias("n_replies"),
-        F.max("published_at").alias("last_published_at"),
-    )
-
-
 def _newest_per_key(keys: list[str]):
+    """Reduction keeping, per key, the row from the highest micro-batch ``_v``."""
+
     def combine(rows: DataFrame) -> DataFrame:
         value_cols = [c for c in rows.columns if c not in keys and c != "_v"]
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols, "_v"), "_v").alias("r"))
@@ -156,19 +130,59 @@ def _newest_per_key(keys: list[str]):
     return combine
 
 
+def _distinct_videos(rows: DataFrame) -> DataFrame:
+    return rows.select("video_id").distinct()
+
+
+def comment_counts(latest: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per video: comments (newest crawl decides a comment's video), top level, replies, latest time.
+
+    Every video seen on a page is present; videos whose pages hold no
+    comments have zero counts.
+    """
+    flat = ingest.comment_table(latest)
+    counts = flat.groupBy("video_id").agg(
+        F.count("*").alias("n_comments"),
+        F.count_if(F.col("parent_id").isNull()).alias("n_top_level"),
+        F.count_if(F.col("parent_id").isNotNull()).alias("n_replies"),
+        F.max("published_at").alias("last_published_at"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return videos.join(counts, "video_id", "left").select(
+        "video_id",
+        F.coalesce("n_comments", zero).alias("n_comments"),
+        F.coalesce("n_top_level", zero).alias("n_top_level"),
+        F.coalesce("n_replies", zero).alias("n_replies"),
+        "last_published_at",
+    )
+
+
 def stream_comment_counts(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
 ) -> VersionedTable:
-    """Maintain per-video comment counts from thread pages arriving as a stream."""
-    table = VersionedTable(spark, table_path)
-    updates = comment_count_updates(read_landed_stream(spark, source, "thread_pages", max_files))
-    combine = _newest_per_key(["video_id"])
+    """Maintain per-video comment counts from thread pages arriving as a stream.
+
+    A comment id can be crawled on more than one video; its newest crawl
+    decides where it counts, so a count can move between videos.  Each
+    micro-batch therefore merges the newest crawl per comment id and the
+    set of videos seen (both idempotent per batch), then re-derives the
+    counts table from them.  A page crawled twice adds nothing.
+    """
+    comments = VersionedTable(spark, f"{table_path}/comments")
+    seen = VersionedTable(spark, f"{table_path}/videos")
+    counts = VersionedTable(spark, f"{table_path}/counts")
+    pages = read_landed_stream(spark, source, "thread_pages", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("_v", F.lit(batch_id).cast("bigint")), batch_id, combine)
+        crawls = ingest.latest_comment_crawls(ingest.comment_crawls(batch))
+        comments.merge(crawls, batch_id, ingest.latest_comment_crawls)
+        seen.merge(_distinct_videos(batch), batch_id, _distinct_videos)
+        latest = counts.latest_version()
+        if latest is None or batch_id > latest:
+            counts.commit(comment_counts(comments.current(), seen.current()), batch_id)
 
-    _run(updates, checkpoint, handle, "update")
-    return table
+    _run(pages, checkpoint, handle, "append")
+    return counts
 
 
 WEEK_OUTPUT = T.StructType(
