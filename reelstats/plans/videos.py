@@ -85,6 +85,16 @@ def approx_engagement_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return engagement.engagement_quantiles(reports.video_report(ChannelData(spark, root).master))
 
 
+def title_keyword_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, title words that go with higher or lower engagement than the channel's mean."""
+    return engagement.title_keyword_lift(ChannelData(spark, root).master)
+
+
+def publish_slot_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, engagement by the weekday and hour videos went public."""
+    return engagement.publish_slot_engagement(ChannelData(spark, root).master)
+
+
 def channel_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """All channels ranked by total video views (ties: channel id)."""
     kpis = engagement.video_kpis(ChannelData(spark, root).master)
