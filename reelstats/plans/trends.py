@@ -56,3 +56,8 @@ def late_revision_audit(spark: SparkSession, root: str) -> DataFrame:
 def explore_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     """The raw daily export de-duplicated and numbered in date order."""
     return trends.explore_daily_trend(ChannelData(spark, root).table("daily_exports"))
+
+
+def channel_growth_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, linear trends of daily views and net subscribers, projected 30 days ahead."""
+    return trends.growth_forecast(ChannelData(spark, root).daily)
