@@ -56,6 +56,11 @@ def top_commenters(spark: SparkSession, root: str) -> DataFrame:
     return comment_stats.top_commenters(ChannelData(spark, root).comments)
 
 
+def comment_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Per video, threads, replies and how much of the discussion and its likes sit in replies."""
+    return comment_stats.thread_structure(ChannelData(spark, root).comments)
+
+
 def reply_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per video, declared replies against replies fetched."""
     return comment_stats.reply_coverage(ChannelData(spark, root).comments)
