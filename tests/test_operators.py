@@ -217,3 +217,20 @@ def test_emoji_usage_counts_occurrences_without_spaces(spark):
                                 "token string, valence double, kind string")
     got = {r["token"]: (r["occurrences"], r["n_comments"]) for r in comment_stats.emoji_usage(cs, lex).collect()}
     assert got == {"❤": (3, 2), "😢": (0, 0)}
+
+
+def test_combine_parts_matches_left_joins_onto_all_keys(spark):
+    from reelstats.operators.documents import combine_parts
+
+    a = spark.createDataFrame([("c1", 1), ("c2", None), (None, 3)], "channel_id string, x int")
+    b = spark.createDataFrame([("c2", ["p"]), ("c3", ["q", "r"])], "channel_id string, tags array<string>")
+    c = spark.createDataFrame([(None, {"k": 1.5})], "channel_id string, m map<string,double>")
+    out = combine_parts([a, b, c], ["channel_id"])
+    assert out.columns == ["channel_id", "x", "tags", "m"]
+    got = {r["channel_id"]: (r["x"], r["tags"], r["m"]) for r in out.collect()}
+    assert got == {
+        "c1": (1, None, None),
+        "c2": (None, ["p"], None),
+        "c3": (None, ["q", "r"], None),
+        None: (3, None, {"k": 1.5}),
+    }
