@@ -70,3 +70,33 @@ def test_view_sources_matrix_sums_every_row(spark, data_root, folder):
     for c, sums in want.items():
         for s in [*TRAFFIC_SOURCES, "OTHER"]:
             assert got[c][s] == sums.get(s, 0), (c, s)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_export_profiles_match_plain_python(spark, data_root, folder):
+    from reelstats.functions.text import NULL_TOKENS
+    from reelstats.operators.quality import NULL_TOKEN_EXEMPT
+
+    root = os.path.join(data_root, folder)
+    d = ChannelData(spark, root)
+    got = {r["table_name"]: r.asDict() for r in quality.explore_exports_profile(spark, root).collect()}
+    assert set(got) == set(NON_NEGATIVE)
+    for t in NON_NEGATIVE:
+        df = d.table(t)
+        text_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
+        rows = df.collect()
+
+        def cell(name, v):
+            if name in text_cols and name not in NULL_TOKEN_EXEMPT and v in NULL_TOKENS:
+                return None
+            return v
+
+        distinct = {repr(tuple(cell(c, r[c]) for c in df.columns)) for r in rows}
+        names = ",".join(c.strip().lower().replace(" ", "_") for c in df.columns)
+        assert got[t] == {
+            "table_name": t,
+            "n_columns": len(df.columns),
+            "rows_raw": len(rows),
+            "rows_distinct": len(distinct),
+            "column_names": names,
+        }
