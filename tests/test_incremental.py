@@ -104,3 +104,26 @@ def test_comment_count_stream_ignores_recrawls(spark, root, tmp_path):
         .fillna(0, ["n_comments", "n_top_level", "n_replies"])
     )
     assert same(got, expected)
+
+
+def test_versioned_table_recovers_from_a_crash_before_commit(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from reelstats.streaming.store import VersionedTable
+
+    def newest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    assert table.current() is None
+    assert table.merge(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0, newest)
+    # a crash after writing version 1 but before its commit marker leaves an orphan
+    spark.createDataFrame([("junk", 99)], "k string, v int").write.parquet(str(tmp_path / "t" / "v=1"))
+    assert table.latest_version() == 0
+    assert sorted(map(tuple, table.current().collect())) == [("a", 1), ("b", 1)]
+    # the replayed batch overwrites the orphan and commits
+    assert table.merge(spark.createDataFrame([("a", 2)], "k string, v int"), 1, newest)
+    assert sorted(map(tuple, table.current().collect())) == [("a", 2), ("b", 1)]
+    # replaying a committed batch changes nothing
+    assert not table.merge(spark.createDataFrame([("c", 5)], "k string, v int"), 1, newest)
+    assert table.latest_version() == 1
