@@ -70,3 +70,33 @@ def attach_group_values(df: DataFrame, by: Sequence[str], *aggs: Column) -> Data
     group's rows; adaptive execution broadcasts the small aggregate.
     """
     return join_groups(df, df.groupBy(*by).agg(*aggs), by, "left")
+
+
+def combine_parts(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Side by side, the columns of per-group tables that hold one row per group.
+
+    Equivalent to left-joining every part onto the union of their keys
+    (a null key is a group like any other), but done as one union and one
+    aggregate: each part fills its own columns and leaves the others null,
+    and ``first(ignorenulls)`` picks the single value a group has per
+    column.  That is one shuffle of small rows instead of a join per part,
+    and each part's plan is computed once.
+    """
+    keys = list(keys)
+    types = {}
+    for p in parts:
+        for f in p.schema.fields:
+            if f.name not in keys:
+                types.setdefault(f.name, f.dataType)
+    names = list(types)
+    wide = [
+        p.select(
+            *keys,
+            *[F.col(c) if c in p.columns else F.lit(None).cast(types[c]).alias(c) for c in names],
+        )
+        for p in parts
+    ]
+    rows = wide[0]
+    for w in wide[1:]:
+        rows = rows.unionByName(w)
+    return rows.groupBy(*keys).agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])

@@ -220,7 +220,7 @@ def test_emoji_usage_counts_occurrences_without_spaces(spark):
 
 
 def test_combine_parts_matches_left_joins_onto_all_keys(spark):
-    from reelstats.operators.documents import combine_parts
+    from reelstats.operators.common import combine_parts
 
     a = spark.createDataFrame([("c1", 1), ("c2", None), (None, 3)], "channel_id string, x int")
     b = spark.createDataFrame([("c2", ["p"]), ("c3", ["q", "r"])], "channel_id string, tags array<string>")
