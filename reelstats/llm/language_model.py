@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from reelstats.llm.tables import documents, saved
 from reelstats.llm.words import SPAN, mix, slices, word_hashes
 
 #: Bytes of text in a block.
-BLOCK = 8 * SPAN
+BLOCK = 3 * SPAN
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x5DEECE66D)
 #: What a document is for: scored only, counted, or deleted from the counts to learn the weights.
@@ -41,13 +42,22 @@ _BLOCK_COLUMNS = "block long, deleted boolean, counted long, kept long, doc_ids
 
 
 def _packed(x: np.ndarray) -> bytes:
-    """Bytes of whole numbers, all lowest bytes first: the high ones are mostly zeros, which compress away."""
-    return np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes()
+    """Whole numbers, compressed with all lowest bytes first: the high ones are mostly zeros."""
+    return zstandard.compress(np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _packed_keys(x: np.ndarray) -> bytes:
+    """Sorted hashes, as the steps between them."""
+    return _packed(np.diff(x, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +76,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 row = [
                     number, deleted, int(lengths[role != SCORED].sum()), int(lengths[role == COUNTED].sum()),
                     batch.column("doc_id").to_numpy().tobytes(), role.astype(np.uint8).tobytes(), _packed(first),
-                    vocabulary.tobytes(), _packed(codes.astype(np.uint32)),
+                    _packed_keys(vocabulary), _packed(codes.astype(np.uint32)),
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], [x.split()[0] for x in _BLOCK_COLUMNS.split(", ")])
                 number += 1
@@ -80,7 +90,7 @@ class Block:
         self.roles = np.frombuffer(row["roles"], np.uint8)
         self.first = _unpacked(row["first"], np.int64)
         self.words = _unpacked(row["codes"], np.uint32).astype(np.int64)
-        vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
+        vocabulary = _unpacked_keys(row["vocabulary"])
         end = np.searchsorted(vocabulary, END)
         self.contexts = np.concatenate(([end], self.words[:-1]))
         self.contexts[self.first[:-1]] = end
@@ -113,7 +123,8 @@ def _ask(ranges: int):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
                 block = Block(row)
                 kept, deleted = block.numbers(COUNTED), block.numbers(DELETED)
                 owner = (block.keys >> bits).astype(np.int64)
@@ -124,7 +135,7 @@ def _ask(ranges: int):
                         pa.array([row["block"]] * len(parts)),
                         pa.array([row["deleted"]] * len(parts)),
                         pa.array(owner[cuts]),
-                        pa.array([_packed(np.diff(block.keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                        pa.array([_packed_keys(block.keys[a:b]) for a, b in parts], pa.binary()),
                         pa.array([_packed(kept[a:b]) for a, b in parts], pa.binary()),
                         pa.array([_packed(deleted[a:b]) for a, b in parts], pa.binary()),
                     ],
@@ -136,7 +147,7 @@ def _ask(ranges: int):
 
 def _answer(table: pa.Table) -> pa.Table:
     """Add up the numbers of a hash range and give every block the sums of its keys."""
-    keys = [np.cumsum(_unpacked(x, np.uint64)) for x in table["keys"].to_pylist()]
+    keys = [_unpacked_keys(x) for x in table["keys"].to_pylist()]
     ends = np.cumsum([len(k) for k in keys])[:-1]
     known, at = np.unique(np.concatenate(keys), return_inverse=True)
     summed = [
