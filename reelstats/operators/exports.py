@@ -46,6 +46,14 @@ def typed_video_exports(video_exports: DataFrame) -> DataFrame:
     )
 
 
+def newest_daily_rows(daily_exports: DataFrame) -> DataFrame:
+    """The newest export of each (channel, day) as exported, for storing; exact ties to the greatest views."""
+    newest = daily_exports.groupBy("channel_id", "day").agg(
+        F.max(F.struct("exported_at", *DAILY_METRICS)).alias("r")
+    )
+    return newest.select("channel_id", "day", "r.*")
+
+
 def latest_daily_rows(daily_exports: DataFrame) -> DataFrame:
     """One row per (channel, valid day): the newest export, ties to the greatest views.
 

@@ -64,7 +64,7 @@ def stream_comment_counts(spark: SparkSession, root: str, max_files: int | None
     table = jobs.stream_comment_counts(
         spark, _landed(root, "thread_pages"), f"{work}/table", f"{work}/checkpoint", max_files
     )
-    return table.current().select(
+    return table.select(
         "video_id",
         "n_comments",
         "n_top_level",
@@ -79,6 +79,6 @@ def stream_weekly_views(spark: SparkSession, root: str, max_files: int | None =
     table = jobs.stream_weekly_views(
         spark, _landed(root, "daily_exports"), f"{work}/table", f"{work}/checkpoint", max_files
     )
-    return jobs.weekly_views_result(table).select(
+    return table.select(
         "channel_id", "week_end", "views", "subscribersGained", "subscribersLost"
     ).where(F.col("channel_id").isNotNull())

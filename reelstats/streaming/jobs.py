@@ -6,34 +6,23 @@ streaming checkpoint, and a stopped job resumes where it stopped.  Runs
 use the ``availableNow`` trigger: process everything landed so far, in
 micro-batches of at most ``max_files`` files, then stop.
 
-* comment and video-detail merges fold each micro-batch into a versioned
-  table with an associative newest-wins reduction, so any split or order
-  of arrival, and any replay, ends in the same table;
-* comment counts are re-derived per micro-batch from the merged comments
-  and the set of videos seen, since a comment's newest crawl decides the
-  video it counts for;
-* weekly views keep, per channel and week, the newest export of each day
-  as ``applyInPandasWithState`` state, so a late revision replaces the
-  day's numbers instead of adding to them.
+* comment and video-detail jobs add each micro-batch's newest rows to a table
+  that is read as the newest row per id;
+* comment counts are taken from the stored comments and the set of videos
+  seen, since a comment's newest crawl decides the video it counts for;
+* weekly views are summed from the stored newest export of each day, so a
+  late revision replaces the day's numbers instead of adding to them.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from reelstats.functions import parse_day, week_end
-from reelstats.operators import ingest, trends
+from reelstats.operators import exports, ingest, trends
 from reelstats.session import configure
 from reelstats.sources.schemas import EXPORT_SCHEMAS, LANDED_SCHEMAS
-from reelstats.streaming.store import VersionedTable
+from reelstats.streaming.store import NewestRows
 
 VIDEO_ROW_FIELDS = [
     "fetched_at",
@@ -67,10 +56,9 @@ def read_landed_stream(
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, checkpoint: str, handle_batch, mode: str = "update") -> None:
+def _run(stream: DataFrame, checkpoint: str, handle_batch) -> None:
     query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handle_batch)
         .trigger(availableNow=True)
         .start()
@@ -91,45 +79,24 @@ def flat_video_fetches(video_items: DataFrame) -> DataFrame:
 
 def merge_comment_pages(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
-) -> VersionedTable:
-    """Merge landed thread pages into the flat comments table, newest crawl per comment."""
-    table = VersionedTable(spark, table_path)
+) -> NewestRows:
+    """Add landed thread pages to the flat comments table, newest crawl per comment."""
+    table = NewestRows(spark, table_path, ingest.latest_comment_crawls)
     pages = read_landed_stream(spark, source, "thread_pages", max_files)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        crawls = ingest.latest_comment_crawls(ingest.comment_crawls(batch))
-        table.merge(crawls, batch_id, ingest.latest_comment_crawls)
-
-    _run(pages, checkpoint, handle, "append")
+    _run(pages, checkpoint, lambda batch, _: table.add(ingest.comment_crawls(batch)))
     return table
 
 
 def merge_video_fetches(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
-) -> VersionedTable:
-    """Merge re-fetched video resources into the metadata table, newest fetch per id."""
-    table = VersionedTable(spark, table_path)
+) -> NewestRows:
+    """Add re-fetched video resources to the metadata table, newest fetch per id."""
+    table = NewestRows(spark, table_path, latest_video_rows)
     items = read_landed_stream(spark, source, "video_items", max_files)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_video_rows(flat_video_fetches(batch))
-        table.merge(rows, batch_id, latest_video_rows)
-
-    _run(items, checkpoint, handle, "append")
+    _run(items, checkpoint, lambda batch, _: table.add(flat_video_fetches(batch)))
     return table
 
 
-def _newest_per_key(keys: list[str]):
-    """Reduction keeping, per key, the row from the highest micro-batch ``_v``."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        value_cols = [c for c in rows.columns if c not in keys and c != "_v"]
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols, "_v"), "_v").alias("r"))
-        return latest.select(*keys, "r.*")
-
-    return combine
-
-
 def _distinct_videos(rows: DataFrame) -> DataFrame:
     return rows.select("video_id").distinct()
 
@@ -159,130 +126,31 @@ def comment_counts(latest: DataFrame, videos: DataFrame) -> DataFrame:
 
 def stream_comment_counts(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
-) -> VersionedTable:
+) -> DataFrame:
     """Maintain per-video comment counts from thread pages arriving as a stream.
 
     A comment id can be crawled on more than one video; its newest crawl
     decides where it counts, so a count can move between videos.  Each
-    micro-batch therefore merges the newest crawl per comment id and the
-    set of videos seen (both idempotent per batch), then re-derives the
-    counts table from them.  A page crawled twice adds nothing.
+    micro-batch therefore stores the newest crawl per comment id, without
+    texts, and the videos seen; the counts are taken from both when read.  A
+    page crawled twice adds nothing.
     """
-    comments = VersionedTable(spark, f"{table_path}/comments")
-    seen = VersionedTable(spark, f"{table_path}/videos")
-    counts = VersionedTable(spark, f"{table_path}/counts")
-    pages = read_landed_stream(spark, source, "thread_pages", max_files)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        crawls = ingest.latest_comment_crawls(ingest.comment_crawls(batch))
-        comments.merge(crawls, batch_id, ingest.latest_comment_crawls)
-        seen.merge(_distinct_videos(batch), batch_id, _distinct_videos)
-        latest = counts.latest_version()
-        if latest is None or batch_id > latest:
-            counts.commit(comment_counts(comments.current(), seen.current()), batch_id)
-
-    _run(pages, checkpoint, handle, "append")
-    return counts
-
-
-WEEK_OUTPUT = T.StructType(
-    [
-        T.StructField("channel_id", T.StringType()),
-        T.StructField("week_end", T.DateType()),
-        T.StructField("views", T.LongType()),
-        T.StructField("subscribersGained", T.LongType()),
-        T.StructField("subscribersLost", T.LongType()),
-    ]
-)
-WEEK_STATE = T.StructType([T.StructField("days", T.StringType())])
-
-# The state function runs in Python workers; shipping this module's
-# functions by value means workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _opt_int(x):
-    return None if x is None or pd.isna(x) else int(x)
+    comments = NewestRows(spark, f"{table_path}/comments", ingest.latest_comment_crawls)
+    seen = NewestRows(spark, f"{table_path}/videos", _distinct_videos)
 
+    def handle(batch: DataFrame, _: int) -> None:
+        comments.add(ingest.comment_crawls(batch, with_text=False))
+        seen.add(batch)
 
-def _newer(a, b) -> bool:
-    """Whether day entry ``a`` beats ``b``: later export, then greater views (nulls least)."""
-    ka = (a[0], a[1] is not None, a[1] if a[1] is not None else 0)
-    kb = (b[0], b[1] is not None, b[1] if b[1] is not None else 0)
-    return ka > kb
-
-
-def update_week(key, batches, state):
-    """Fold new daily rows of one (channel, week) into its per-day state and emit the week.
-
-    State maps each day to its newest export: (exported_at in microseconds,
-    views, subscribers gained, subscribers lost).  At most seven entries.
-    """
-    days = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            entry = [
-                int(pd.Timestamp(row.exported_at).value // 1000),
-                _opt_int(row.views),
-                _opt_int(row.subscribersGained),
-                _opt_int(row.subscribersLost),
-            ]
-            day = str(row.date)
-            if day not in days or _newer(entry, days[day]):
-                days[day] = entry
-    state.update((json.dumps(days, sort_keys=True),))
-
-    def total(i):
-        return sum(e[i] for e in days.values() if e[i] is not None)
-
-    yield pd.DataFrame(
-        {
-            "channel_id": [key[0]],
-            "week_end": [key[1]],
-            "views": [total(1)],
-            "subscribersGained": [total(2)],
-            "subscribersLost": [total(3)],
-        }
-    )
-
-
-def weekly_view_updates(daily: DataFrame) -> DataFrame:
-    """Streaming weekly totals where a day's newest export replaces older ones."""
-    rows = (
-        daily.withColumn("date", parse_day("day"))
-        .where(F.col("date").isNotNull())
-        .withColumn("week_end", week_end("date"))
-        .select(
-            "channel_id",
-            "week_end",
-            "date",
-            "exported_at",
-            "views",
-            "subscribersGained",
-            "subscribersLost",
-        )
-    )
-    return rows.groupBy("channel_id", "week_end").applyInPandasWithState(
-        update_week, WEEK_OUTPUT, WEEK_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    _run(read_landed_stream(spark, source, "thread_pages", max_files), checkpoint, handle)
+    return comment_counts(comments.current(), seen.current())
 
 
 def stream_weekly_views(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
-) -> VersionedTable:
+) -> DataFrame:
     """Maintain weekly channel totals from daily export rows arriving as a stream."""
-    table = VersionedTable(spark, table_path)
-    updates = weekly_view_updates(read_landed_stream(spark, source, "daily_exports", max_files))
-    combine = _newest_per_key(["channel_id", "week_end"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("_v", F.lit(batch_id).cast("bigint")), batch_id, combine)
-
-    _run(updates, checkpoint, handle, "update")
-    return table
-
-
-def weekly_views_result(table: VersionedTable) -> DataFrame:
-    """The weekly table with empty weeks between each channel's first and last filled in."""
-    current = table.current()
-    return trends.fill_week_gaps(current.drop("_v"))
+    days = NewestRows(spark, table_path, exports.newest_daily_rows)
+    rows = read_landed_stream(spark, source, "daily_exports", max_files)
+    _run(rows, checkpoint, lambda batch, _: days.add(batch))
+    return trends.weekly_totals(exports.daily_channel(days.current()))

@@ -1,15 +1,10 @@
-"""A merge table for incremental jobs, kept as committed Parquet versions.
+"""A table that incremental jobs add to and readers reduce to its newest rows.
 
-Each merge writes the whole new table as ``v=<n>`` and then records a
-commit marker under ``_commits``; readers take the newest committed
-version.  Both steps are ordinary Spark writes, so the table works on any
-filesystem Spark can write, and a crash between them leaves an orphan
-version that the replayed batch simply overwrites.  Versions are never
-deleted by the job (old ones can be expired by the table's owner).
-
-Every merge rewrites the table, which suits the batch cadence of landed
-API pages; a table format with file-level MERGE would rewrite only the
-touched files.
+Every micro-batch appends its own rows as new Parquet files; nothing is
+rewritten.  Readers keep the newest row per key, a reduction that gives the
+same answer for rows in any order and number of copies.  So a replayed batch, a
+restarted job and a job with a fresh checkpoint all end in the same table: at
+worst they add rows that the reduction ignores.
 """
 
 from __future__ import annotations
@@ -17,57 +12,33 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-class VersionedTable:
-    """A table at ``path`` whose current state is its newest committed version."""
+class NewestRows:
+    """The rows appended under ``path``, seen through ``newest``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, newest: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.newest = newest
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.json(f"{self.path}/_commits")
-        except AnalysisException:
-            return None
-
-    def latest_version(self) -> int | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+    def add(self, batch: DataFrame) -> None:
+        """Append the newest rows of one micro-batch."""
+        self.newest(batch).write.mode("append").parquet(self.path)
 
     def current(self) -> DataFrame | None:
-        v = self.latest_version()
-        if v is None:
+        """The newest row of every key, or None before the first batch."""
+        try:
+            rows = self.spark.read.parquet(self.path)
+        except AnalysisException:
             return None
-        return self.spark.read.parquet(f"{self.path}/v={v}")
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and mark it committed (idempotent per version)."""
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        marker = self.spark.range(1).select(F.lit(True).alias("committed"))
-        marker.write.mode("overwrite").json(f"{self.path}/_commits/version={version}")
+        return self.newest(rows)
 
-    def merge(
-        self,
-        batch: DataFrame,
-        version: int,
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> bool:
-        """Fold ``batch`` into the table with ``combine`` (a keyed, idempotent reduction).
+    def compact(self, path: str) -> NewestRows:
+        """Write the newest rows alone to a new folder, which then takes this one's place.
 
-        A version at or below the newest commit was already merged (a
-        replayed micro-batch) and is skipped.  Returns whether it wrote.
+        Run it between jobs, when outdated rows slow the readers down.
         """
-        latest = self.latest_version()
-        if latest is not None and version <= latest:
-            return False
-        current = self.current()
-        rows = batch if current is None else current.unionByName(batch)
-        self.commit(combine(rows), version)
-        return True
+        self.current().write.parquet(path)
+        return NewestRows(self.spark, path, self.newest)

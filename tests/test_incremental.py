@@ -54,11 +54,23 @@ def test_comment_merge_survives_restart_and_replay(spark, root, tmp_path):
     first = ingest.comment_table(table.current())
     expected = ingest.flat_comments(read_table(spark, root, "thread_pages"))
     assert same(first, expected)
-    # a rerun with nothing new, and a replayed version, change nothing
-    version = table.latest_version()
-    jobs.merge_comment_pages(spark, str(source), table_path, ck, max_files=2)
-    assert table.latest_version() == version
-    assert not table.merge(first.limit(1), version, ingest.latest_comment_crawls)
+    # a run with a fresh checkpoint takes every file again and changes nothing
+    again = jobs.merge_comment_pages(spark, str(source), table_path, str(tmp_path / "ck2"), max_files=2)
+    assert same(ingest.comment_table(again.current()), expected)
+    compacted = again.compact(str(tmp_path / "compacted"))
+    assert same(ingest.comment_table(compacted.current()), expected)
+
+
+def test_second_source_with_its_own_checkpoint_is_not_lost(spark, root, tmp_path):
+    """Two landing folders feed one table, each job with batches numbered from 0."""
+    for k, path in enumerate(land(os.path.join(root, "thread_pages.parquet"), str(tmp_path / "staging"), 2, seed=9)):
+        os.makedirs(tmp_path / f"landing{k}")
+        os.rename(path, tmp_path / f"landing{k}" / "pages.parquet")
+        table = jobs.merge_comment_pages(
+            spark, str(tmp_path / f"landing{k}"), str(tmp_path / "table"), str(tmp_path / f"ck{k}")
+        )
+    expected = ingest.flat_comments(read_table(spark, root, "thread_pages"))
+    assert same(ingest.comment_table(table.current()), expected)
 
 
 def test_video_merge_matches_batch(spark, root, tmp_path):
@@ -74,8 +86,7 @@ def test_video_merge_matches_batch(spark, root, tmp_path):
 def test_weekly_stream_replaces_late_revisions(spark, root, tmp_path):
     source = tmp_path / "landing"
     land(os.path.join(root, "daily_exports.parquet"), str(source), 4, seed=11)
-    table = jobs.stream_weekly_views(spark, str(source), str(tmp_path / "t"), str(tmp_path / "ck"), max_files=1)
-    got = jobs.weekly_views_result(table)
+    got = jobs.stream_weekly_views(spark, str(source), str(tmp_path / "t"), str(tmp_path / "ck"), max_files=1)
     expected = trends.weekly_totals(exports.daily_channel(read_table(spark, root, "daily_exports")))
     assert same(got, expected)
 
@@ -85,8 +96,7 @@ def test_comment_count_stream_ignores_recrawls(spark, root, tmp_path):
 
     source = tmp_path / "landing"
     land(os.path.join(root, "thread_pages.parquet"), str(source), 3, seed=5)
-    table = jobs.stream_comment_counts(spark, str(source), str(tmp_path / "t"), str(tmp_path / "ck"), max_files=1)
-    got = table.current().drop("_v")
+    got = jobs.stream_comment_counts(spark, str(source), str(tmp_path / "t"), str(tmp_path / "ck"), max_files=1)
     pages = read_table(spark, root, "thread_pages")
     flat = ingest.flat_comments(pages)
     expected = (
@@ -106,24 +116,15 @@ def test_comment_count_stream_ignores_recrawls(spark, root, tmp_path):
     assert same(got, expected)
 
 
-def test_versioned_table_recovers_from_a_crash_before_commit(spark, tmp_path):
+def test_batches_add_files_and_never_rewrite_old_ones(spark, tmp_path):
     from pyspark.sql import functions as F
 
-    from reelstats.streaming.store import VersionedTable
-
-    def newest(rows):
-        return rows.groupBy("k").agg(F.max("v").alias("v"))
+    from reelstats.streaming.store import NewestRows
 
-    table = VersionedTable(spark, str(tmp_path / "t"))
+    table = NewestRows(spark, str(tmp_path / "t"), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")))
     assert table.current() is None
-    assert table.merge(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0, newest)
-    # a crash after writing version 1 but before its commit marker leaves an orphan
-    spark.createDataFrame([("junk", 99)], "k string, v int").write.parquet(str(tmp_path / "t" / "v=1"))
-    assert table.latest_version() == 0
-    assert sorted(map(tuple, table.current().collect())) == [("a", 1), ("b", 1)]
-    # the replayed batch overwrites the orphan and commits
-    assert table.merge(spark.createDataFrame([("a", 2)], "k string, v int"), 1, newest)
+    table.add(spark.createDataFrame([("a", 1), ("b", 1), ("b", 0)], "k string, v int"))
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "t").glob("part-*")}
+    table.add(spark.createDataFrame([("a", 2)], "k string, v int"))
+    assert before.items() <= {p: p.stat().st_mtime_ns for p in (tmp_path / "t").glob("part-*")}.items()
     assert sorted(map(tuple, table.current().collect())) == [("a", 2), ("b", 1)]
-    # replaying a committed batch changes nothing
-    assert not table.merge(spark.createDataFrame([("c", 5)], "k string, v int"), 1, newest)
-    assert table.latest_version() == 1
