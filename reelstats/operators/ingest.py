@@ -109,14 +109,14 @@ def listed_video_ids(upload_pages: DataFrame) -> DataFrame:
     )
 
 
-def newest_video_items(video_items: DataFrame) -> DataFrame:
-    """The newest fetch of each video resource (rows tied on fetch time are copies)."""
-    latest = video_items.groupBy("id").agg(
-        F.max_by(F.struct(*[c for c in video_items.columns if c != "id"]), "fetched_at").alias(
-            "r"
-        )
-    )
-    return latest.select("id", "r.*")
+def newest_fetches(videos: DataFrame) -> DataFrame:
+    """The newest fetch of each flat video row (rows tied on fetch time are copies).
+
+    Each column is picked by an aggregate of its own, so Spark drops those
+    that a query never uses, down to the scan.
+    """
+    columns = [c for c in videos.columns if c not in ("video_id", "fetched_at")]
+    return videos.groupBy("video_id").agg(*[F.max_by(c, "fetched_at").alias(c) for c in columns])
 
 
 def flatten_videos(items: DataFrame, keep=()) -> DataFrame:
@@ -145,33 +145,28 @@ def flatten_videos(items: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def restrict_to_uploads(df: DataFrame, video_ids: DataFrame, key: str = "video_id") -> DataFrame:
-    """Keep rows whose video is listed on an uploads playlist (a semi join)."""
-    ids = video_ids.select(F.col("video_id").alias(key))
-    return df.join(ids, key, "left_semi")
-
-
 def video_details(video_items: DataFrame, upload_pages: DataFrame) -> DataFrame:
     """One typed metadata row per uploaded video, from its newest fetch."""
     listed = listed_video_ids(upload_pages).withColumnRenamed("video_id", "id")
     uploaded = video_items.join(listed, "id", "left_semi")
-    return flatten_videos(newest_video_items(uploaded))
+    return newest_fetches(flatten_videos(uploaded, keep=("fetched_at",)))
 
 
-def _comment_struct(c: Column, parent: Column, replies: Column) -> Column:
+def _comment_struct(c: Column, parent: Column, replies: Column, with_text: bool) -> Column:
     s = c.getField("snippet")
+    text = [s.getField("textDisplay").alias("text")] if with_text else []
     return F.struct(
         c.getField("id").alias("comment_id"),
         parent.alias("parent_id"),
         s.getField("authorDisplayName").alias("author"),
-        s.getField("textDisplay").alias("text"),
+        *text,
         s.getField("likeCount").alias("like_count"),
         s.getField("publishedAt").alias("published_at"),
         replies.alias("reply_count"),
     )
 
 
-def comment_crawls(thread_pages: DataFrame) -> DataFrame:
+def comment_crawls(thread_pages: DataFrame, with_text: bool = True) -> DataFrame:
     """Every comment occurrence on every landed page, with the page's fetch time.
 
     A thread gives its top-level comment (declared reply total, 0 when
@@ -179,6 +174,7 @@ def comment_crawls(thread_pages: DataFrame) -> DataFrame:
     reply total 0).  Replies that were not embedded are never seen.  Pages
     with null or empty ``items`` add nothing.  Top comment and replies are
     assembled into one array per thread so the page array is exploded once.
+    Without ``with_text`` the texts are not even read.
     """
     threads = thread_pages.select(
         "video_id", "fetched_at", F.explode("items").alias("t")
@@ -191,11 +187,12 @@ def comment_crawls(thread_pages: DataFrame) -> DataFrame:
                 top,
                 F.lit(None).cast("string"),
                 F.coalesce(F.col("t.snippet.totalReplyCount"), F.lit(0).cast("bigint")),
+                with_text,
             )
         ),
         F.transform(
             F.coalesce(F.col("t.replies.comments"), F.array()),
-            lambda r: _comment_struct(r, top_id, F.lit(0).cast("bigint")),
+            lambda r: _comment_struct(r, top_id, F.lit(0).cast("bigint"), with_text),
         ),
     )
     return threads.select(
@@ -226,22 +223,23 @@ def latest_comment_crawls(crawls: DataFrame) -> DataFrame:
     which is spread evenly even when one video holds a large share of the
     pages.  Null ids are dropped.
     """
+    fields = [c for c in COMMENT_CRAWL_FIELDS if c in crawls.columns]
     latest = (
         crawls.where(F.col("comment_id").isNotNull())
         .groupBy("comment_id")
-        .agg(F.max(F.struct(*COMMENT_CRAWL_FIELDS)).alias("r"))
+        .agg(F.max(F.struct(*fields)).alias("r"))
     )
-    return latest.select("comment_id", *[F.col(f"r.{c}").alias(c) for c in COMMENT_CRAWL_FIELDS])
+    return latest.select("comment_id", *[F.col(f"r.{c}").alias(c) for c in fields])
 
 
 def comment_table(latest: DataFrame) -> DataFrame:
-    """Typed flat comment columns from newest-crawl rows."""
+    """Typed flat comment columns from newest-crawl rows; without texts if those have none."""
     return latest.select(
         "video_id",
         "comment_id",
         "parent_id",
         "author",
-        "text",
+        *[c for c in ("text",) if c in latest.columns],
         "like_count",
         parse_instant("published_at").alias("published_at"),
         "reply_count",
@@ -254,9 +252,9 @@ def newest_comments(crawls: DataFrame) -> DataFrame:
     return comment_table(latest_comment_crawls(crawls))
 
 
-def flat_comments(thread_pages: DataFrame) -> DataFrame:
+def flat_comments(thread_pages: DataFrame, with_text: bool = True) -> DataFrame:
     """The flat comments table: one row per comment id, newest crawl."""
-    return newest_comments(comment_crawls(thread_pages))
+    return newest_comments(comment_crawls(thread_pages, with_text))
 
 
 def comments_by_video(videos: DataFrame, comments: DataFrame) -> DataFrame:

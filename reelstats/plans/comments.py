@@ -33,7 +33,7 @@ def sentiment_breakdown(spark: SparkSession, root: str) -> DataFrame:
 def category_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per channel and video category, comment sentiment summary."""
     d = ChannelData(spark, root)
-    return comment_stats.category_sentiment(d.scored_with_channel, d.video_details)
+    return comment_stats.category_sentiment(d.scored_with_channel, d.video_keys)
 
 
 def weekly_comment_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -53,17 +53,17 @@ def recent_comments(spark: SparkSession, root: str) -> DataFrame:
 
 def top_commenters(spark: SparkSession, root: str) -> DataFrame:
     """The hundred most active comment authors across all channels."""
-    return comment_stats.top_commenters(ChannelData(spark, root).comments)
+    return comment_stats.top_commenters(ChannelData(spark, root).comment_facts)
 
 
 def comment_threads(spark: SparkSession, root: str) -> DataFrame:
     """Per video, threads, replies and how much of the discussion and its likes sit in replies."""
-    return comment_stats.thread_structure(ChannelData(spark, root).comments)
+    return comment_stats.thread_structure(ChannelData(spark, root).comment_facts)
 
 
 def reply_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per video, declared replies against replies fetched."""
-    return comment_stats.reply_coverage(ChannelData(spark, root).comments)
+    return comment_stats.reply_coverage(ChannelData(spark, root).comment_facts)
 
 
 def repeated_comment_text(spark: SparkSession, root: str) -> DataFrame:
@@ -79,15 +79,15 @@ def emoji_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per video and day, top-level comments and replies posted."""
-    return comment_stats.activity_daily(ChannelData(spark, root).comments)
+    return comment_stats.activity_daily(ChannelData(spark, root).comment_facts)
 
 
 def early_comment_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Per video, comments in the first week after publishing and their share."""
     d = ChannelData(spark, root)
-    return comment_stats.early_velocity(d.video_details, d.comments)
+    return comment_stats.early_velocity(d.video_keys, d.comment_facts)
 
 
 def approx_distinct_commenters(spark: SparkSession, root: str) -> DataFrame:
     """Per video, an estimate of distinct comment authors."""
-    return comment_stats.approx_distinct_authors(ChannelData(spark, root).comments)
+    return comment_stats.approx_distinct_authors(ChannelData(spark, root).comment_facts)

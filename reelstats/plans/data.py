@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import exports, ingest, master, sentiment
-from reelstats.session import configure
+from reelstats.session import configure, saved
 from reelstats.sources import read_table
 
 
@@ -38,6 +38,11 @@ class ChannelData:
         """Flat comments, newest crawl per comment id."""
         return ingest.flat_comments(self.table("thread_pages"))
 
+    @cached_property
+    def comment_facts(self) -> DataFrame:
+        """The flat comments without their texts, which are then never read."""
+        return ingest.flat_comments(self.table("thread_pages"), with_text=False)
+
     @cached_property
     def video_exports(self) -> DataFrame:
         """The per-video analytics export, typed, every row kept."""
@@ -71,11 +76,17 @@ class ChannelData:
         return sentiment.score_sentiment(self.comments, self.lexicon)
 
     @cached_property
-    def video_channels(self) -> DataFrame:
-        """video_id -> channel_id from the video metadata."""
-        return self.video_details.select("video_id", "channel_id")
+    def video_keys(self) -> DataFrame:
+        """Channel, category and publish time of each video, written once.
+
+        Comments are joined to this table.  As a written table its side of
+        the join is a plain shuffle, like the comments' side, so adaptive
+        execution can split the partition that holds a viral video.
+        """
+        keys = self.video_details.select("video_id", "channel_id", "category_id", "published_at")
+        return saved(keys, "video-keys")
 
     @cached_property
     def scored_with_channel(self) -> DataFrame:
         """Scored comments of videos that have metadata, with their channel."""
-        return self.scored.join(self.video_channels, "video_id", "inner")
+        return self.scored.join(self.video_keys.select("video_id", "channel_id"), "video_id", "inner")
