@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.session import scratch_path
+from reelstats.session import saved
 from reelstats.sources.tables import read_table
 
+__all__ = ["buckets", "documents", "saved", "texts_of"]
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The id and whole text of every document; a missing text reads as empty."""
@@ -22,18 +24,6 @@ def texts_of(docs: DataFrame) -> DataFrame:
     )
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can read again,
-    so a lost executor costs the step it was in and nothing before it.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def buckets(df: DataFrame, rows_each: int) -> int:
     """How many hash buckets keep about ``rows_each`` rows of ``df`` together, four a shuffle partition at least."""
     least = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
