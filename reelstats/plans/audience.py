@@ -24,6 +24,12 @@ def leading_segments(spark: SparkSession, root: str) -> DataFrame:
     return rankings.leading_segments(d.countries, d.traffic)
 
 
+def rank_segments_by_views(spark: SparkSession, root: str) -> DataFrame:
+    """All of a channel's countries and traffic sources from most to least viewed, with their shares."""
+    d = ChannelData(spark, root)
+    return rankings.ranked_segments(d.countries, d.traffic)
+
+
 def country_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, top-country share and Herfindahl index of viewer countries."""
     return audience.country_concentration(ChannelData(spark, root).table("country_exports"))

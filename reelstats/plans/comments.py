@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import comment_stats, reports, sentiment
 from reelstats.plans.data import ChannelData
+from reelstats.session import saved
 
 
 def score_comment_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """The ``comments_sentiment`` table: every comment's compound score and label."""
-    return ChannelData(spark, root).scored.select(
-        "comment_id", "video_id", "is_reply", "compound", "label"
-    )
+    scored = ChannelData(spark, root).scored.select("comment_id", "video_id", "is_reply", "compound", "label")
+    return saved(scored, "comments_sentiment")
 
 
 def video_sentiment_rollup(spark: SparkSession, root: str) -> DataFrame:

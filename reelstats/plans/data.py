@@ -25,6 +25,12 @@ class ChannelData:
         self.root = root
         self.as_of = as_of
 
+    def written_once(self) -> ChannelData:
+        """Write the tables that a report reads many times, and go on from the written ones."""
+        for name in ("master", "daily", "scored_with_channel"):
+            setattr(self, name, saved(getattr(self, name), name.replace("_", "-")))
+        return self
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 

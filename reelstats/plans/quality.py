@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelstats.operators import quality
+from reelstats.operators import ingest, master, quality
+from reelstats.operators.master import MASTER_COLUMNS
 from reelstats.plans.data import ChannelData
+from reelstats.session import scratch_path, written
 from reelstats.sources.tables import EXPORT_TABLES
 
+log = logging.getLogger(__name__)
+
 
 def data_quality_counts(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:
     """Per channel, non-negativity and uniqueness violations in the exports.
@@ -25,3 +32,27 @@ def explore_exports_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each export's column count, raw and distinct rows and normalised column names."""
     d = ChannelData(spark, root)
     return quality.profile_tables({t: d.table(t) for t in EXPORT_TABLES})
+
+
+def publish_clean_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Save the five cleaned tables in one folder and report rows in and out.
+
+    Every run writes a folder of its own, so readers of an earlier one are
+    not disturbed.  Logs how often the two video sources disagree.
+    """
+    d = ChannelData(spark, root)
+    folder = scratch_path(spark, "clean-tables")
+    tables = {
+        "master_video": ("video_exports", d.master.select(*MASTER_COLUMNS)),
+        "daily_channel": ("daily_exports", d.daily),
+        "geography_clean": ("country_exports", d.countries),
+        "traffic_sources_clean": ("source_exports", d.traffic),
+        "comments_clean": ("thread_pages", d.comments.select(*ingest.COMMENT_COLUMNS)),
+    }
+    report = [
+        (name, d.table(raw).count(), written(table, f"{folder}/{name}").count()) for name, (raw, table) in tables.items()
+    ]
+    mismatches = master.source_mismatches(d.video_details, d.video_exports)
+    kinds = [c for c in mismatches.columns if c.endswith("_mismatches")]
+    log.info("source mismatches in %s: %s", folder, mismatches.agg(*[F.sum(c).alias(c) for c in kinds]).first().asDict())
+    return spark.createDataFrame(report, "table_name string, raw_rows bigint, saved_rows bigint")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import trends
+from reelstats.operators import trends, video_trends
 from reelstats.plans.data import ChannelData
+from reelstats.session import saved
 
 
 def period_growth_90d(spark: SparkSession, root: str) -> DataFrame:
@@ -61,3 +62,16 @@ def explore_daily_trend(spark: SparkSession, root: str) -> DataFrame:
 def channel_growth_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, linear trends of daily views and net subscribers, projected 30 days ahead."""
     return trends.growth_forecast(ChannelData(spark, root).daily)
+
+
+def video_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The ``video_daily`` table: each video's daily views with age, rolling mean and running total."""
+    d = ChannelData(spark, root)
+    return saved(video_trends.video_daily(d.table("video_daily_views"), d.video_details), "video_daily")
+
+
+def retention_by_publish_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, first-week views by the UTC weekday and hour at which videos went public."""
+    d = ChannelData(spark, root)
+    daily = saved(video_trends.video_daily(d.table("video_daily_views"), d.video_keys), "video_daily")
+    return video_trends.first_week_by_publish_hour(daily, d.video_keys)

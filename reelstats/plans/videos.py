@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,21 @@ from reelstats.operators import engagement, master, rankings, reports, sentiment
 from reelstats.operators.common import top_k
 from reelstats.operators.master import MASTER_COLUMNS
 from reelstats.plans.data import ChannelData
+from reelstats.session import saved
+
+log = logging.getLogger(__name__)
 
 SEARCH_TERM = "guide"
 
 
 def build_master_video(spark: SparkSession, root: str) -> DataFrame:
-    """The ``master_video`` table: metadata joined to metrics with derived features."""
-    return ChannelData(spark, root).master.select(*MASTER_COLUMNS)
+    """The ``master_video`` table: metadata joined to metrics with derived features.
+
+    Logs how many videos have different durations in the two sources.
+    """
+    table = saved(ChannelData(spark, root).master.select(*MASTER_COLUMNS), "master_video")
+    log.info("videos with a duration mismatch: %d", table.where("duration_mismatch").count())
+    return table
 
 
 def build_video_analysis(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +36,7 @@ def build_video_analysis(spark: SparkSession, root: str) -> DataFrame:
     """
     d = ChannelData(spark, root)
     rollup = sentiment.video_sentiment(d.scored)
-    return d.master.join(rollup, "video_id", "left").select(
+    analysis = d.master.join(rollup, "video_id", "left").select(
         "video_id",
         "channel_id",
         "title",
@@ -37,6 +47,7 @@ def build_video_analysis(spark: SparkSession, root: str) -> DataFrame:
         "pct_positive",
         "pct_negative",
     )
+    return saved(analysis, "video_analysis")
 
 
 def video_source_mismatches(spark: SparkSession, root: str) -> DataFrame:

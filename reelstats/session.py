@@ -48,12 +48,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the checkpoint root and read it back.
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
 
     Later steps then start from files that every executor can read again, and
     all of them see the same rows in the same partitions.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, scratch_path(df.sparkSession, name))

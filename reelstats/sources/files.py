@@ -94,7 +94,7 @@ def read_folder(spark: SparkSession, folder: str, null_tokens=NULL_TOKENS) -> di
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool = False) -> bool:
-    """Write a result table, replacing an earlier run's output.
+    """Write a result table to a new folder.
 
     ``fmt='csv'`` writes UTF-8 with a header, doubled-quote escaping and
     outer spaces kept.  With ``skip_empty`` an empty table writes nothing
@@ -102,7 +102,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool
     """
     if skip_empty and df.isEmpty():
         return False
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
@@ -114,4 +114,4 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool
 
 def archive_raw(df: DataFrame, path: str) -> None:
     """Keep the nested records as JSON Lines beside the flat tables."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.option("ignoreNullFields", "false").json(path)
