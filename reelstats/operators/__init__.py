@@ -1,5 +1,5 @@
 """DataFrame transformations, grouped by subject.
 
-Each function takes and returns DataFrames and never triggers a job,
-except the size check in ``common.small_lookup``.
+Each function takes and returns DataFrames.  Only full numberings run a job of
+their own, to write the rows that they number.
 """

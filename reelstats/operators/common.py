@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookup tables (lexicons, category names) above this many rows are joined
-# with a shuffle instead of being broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def small_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup table for broadcast only after checking its size.
-
-    The count is one cheap job over a dimension table; a table that has
-    grown past ``max_rows`` falls back to the planner's own choice (a
-    sort-merge join, or a broadcast decided by adaptive execution).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def top_k(
     df: DataFrame,
@@ -62,16 +46,6 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(renamed, cond, how).drop(*[f"__key_{k}" for k in keys])
 
 
-def attach_group_values(df: DataFrame, by: Sequence[str], *aggs: Column) -> DataFrame:
-    """Join per-group aggregates back onto every row of the group.
-
-    Equivalent to ``agg(...) OVER (PARTITION BY by)`` but computed as a
-    partial aggregate plus a join, so no single task has to hold a hot
-    group's rows; adaptive execution broadcasts the small aggregate.
-    """
-    return join_groups(df, df.groupBy(*by).agg(*aggs), by, "left")
-
-
 def combine_parts(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Side by side, the columns of per-group tables that hold one row per group.
 

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from reelstats.functions import rnd
 from reelstats.functions.text import SYMBOL_CLASS, WS_CLASS
-from reelstats.operators.common import small_lookup
 
 BOOSTER_DECAY = ("1", "0.95", "0.9")
 EXCLAMATION_STEP = "0.292"
@@ -55,9 +54,7 @@ def _sign(c: F.Column) -> F.Column:
 
 
 def _lexicon_parts(lexicon: DataFrame):
-    lex = small_lookup(
-        lexicon.select("token", F.col("valence").cast(VALENCE_TYPE).alias("valence"), "kind")
-    )
+    lex = lexicon.select("token", F.col("valence").cast(VALENCE_TYPE).alias("valence"), "kind")
     words = lex.where(F.col("kind") == "word").select(
         F.col("token").alias("tok"), F.col("valence").alias("v")
     )
