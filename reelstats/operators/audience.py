@@ -89,3 +89,41 @@ def view_sources_matrix(
         *by,
         *[F.coalesce(F.col(s), F.lit(0).cast("bigint")).alias(s) for s in [*sources, "OTHER"]],
     )
+
+
+def audience_circles(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    """Sets of channels that share authors, with the number of authors who comment on exactly those.
+
+    An author counts once per video before the join, so a busy author or a
+    viral video sends little.
+    """
+    heard = comments.where(F.col("author").isNotNull()).select("video_id", "author").distinct()
+    channels = videos.where(F.col("channel_id").isNotNull()).select("video_id", "channel_id")
+    return (
+        heard.join(channels, "video_id")
+        .groupBy("author")
+        .agg(F.sort_array(F.collect_set("channel_id")).alias("channels"))
+        .groupBy("channels")
+        .agg(F.count("*").alias("n_authors"))
+    )
+
+
+def audience_overlap(circles: DataFrame) -> DataFrame:
+    """Authors shared by each pair of channels that has any, and their Jaccard similarity.
+
+    ``circles`` is the result of ``audience_circles``: channel pairs are
+    formed once per set of channels, not once per author.
+    """
+    first = circles.select("n_authors", "channels", F.posexplode("channels").alias("i", "channel_a"))
+    later = F.slice("channels", F.col("i") + 2, F.size("channels"))
+    pairs = (
+        first.select("n_authors", "channel_a", F.explode(later).alias("channel_b"))
+        .groupBy("channel_a", "channel_b")
+        .agg(F.sum("n_authors").alias("shared_authors"))
+    )
+    sizes = circles.select("n_authors", F.explode("channels").alias("channel")).groupBy("channel").agg(F.sum("n_authors").alias("n"))
+    both = pairs.join(sizes.toDF("channel_a", "authors_a"), "channel_a").join(sizes.toDF("channel_b", "authors_b"), "channel_b")
+    union = F.col("authors_a") + F.col("authors_b") - F.col("shared_authors")
+    return both.select(
+        "channel_a", "channel_b", "shared_authors", "authors_a", "authors_b", (F.col("shared_authors") / union).alias("jaccard")
+    )

@@ -9,7 +9,7 @@ table keeps the newest crawl per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import (
@@ -35,6 +35,9 @@ VIDEO_METADATA_COLUMNS = [
     "privacy_status",
 ]
 
+# What a video's owner can edit; a change starts a new version of its metadata.
+EDITABLE_COLUMNS = ["title", "description", "tags", "category_id", "privacy_status"]
+
 COMMENT_COLUMNS = [
     "video_id",
     "comment_id",
@@ -152,6 +155,56 @@ def video_details(video_items: DataFrame, upload_pages: DataFrame) -> DataFrame:
     return newest_fetches(flatten_videos(uploaded, keep=("fetched_at",)))
 
 
+def unpack_video_pages(video_pages: DataFrame) -> DataFrame:
+    """Response pages to one row per video resource; pages without items add nothing."""
+    return video_pages.select("fetched_at", F.inline("items"))
+
+
+def metadata_history(video_items: DataFrame, upload_pages: DataFrame) -> DataFrame:
+    """Every version of each uploaded video's editable metadata, oldest first.
+
+    A version is a run of successive fetches that agree on all editable
+    columns, null equal to null; a value that comes back later starts another.
+    Copies of a fetch follow each other in time order, so they neither start a
+    version nor count again, and one shuffle by video id serves every step.
+    """
+    listed = listed_video_ids(upload_pages).withColumnRenamed("video_id", "id")
+    fetches = flatten_videos(video_items.join(listed, "id", "left_semi"), keep=("fetched_at",))
+    by_time = Window.partitionBy("video_id").orderBy("fetched_at")
+    content = F.struct(*EDITABLE_COLUMNS)
+    marked = fetches.select(
+        "video_id",
+        "fetched_at",
+        *EDITABLE_COLUMNS,
+        "view_count",
+        (~content.eqNullSafe(F.lag(content).over(by_time))).cast("int").alias("_edited"),
+        (~F.col("fetched_at").eqNullSafe(F.lag("fetched_at").over(by_time))).cast("int").alias("_fetched"),
+    )
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = (
+        marked.withColumn("version", F.sum("_edited").over(so_far).cast("int"))
+        .groupBy("video_id", "version")
+        .agg(
+            *[F.first(c).alias(c) for c in EDITABLE_COLUMNS],
+            F.min("fetched_at").alias("valid_from"),
+            F.sum("_fetched").alias("n_fetches"),
+            F.min_by("view_count", "fetched_at").alias("first_view_count"),
+            F.max_by("view_count", "fetched_at").alias("last_view_count"),
+        )
+    )
+    next_start = F.lead("valid_from").over(Window.partitionBy("video_id").orderBy("version"))
+    return versions.select(
+        "video_id",
+        "version",
+        *EDITABLE_COLUMNS,
+        "valid_from",
+        next_start.alias("valid_to"),
+        "n_fetches",
+        "first_view_count",
+        "last_view_count",
+    )
+
+
 def _comment_struct(c: Column, parent: Column, replies: Column, with_text: bool) -> Column:
     s = c.getField("snippet")
     text = [s.getField("textDisplay").alias("text")] if with_text else []

@@ -7,6 +7,7 @@ into a failure when a run must stop on bad data.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -145,3 +146,40 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: type, missing and distinct values, and the range of numbers.
+
+    Columns become rows of (column, value), counted per value first, so exact
+    distinct counts of all columns and tables take one shuffle of values.
+    Columns of empty tables are listed too.
+    """
+    columns, cells = [], []
+    for table, df in tables.items():
+        df = normalize_columns(df)
+        values = []
+        for name, kind in df.dtypes:
+            c = F.col(f"`{name}`")
+            # Adding zero turns -0.0 into 0.0, which is the same number.
+            text = (c + F.lit(0.0) if kind == "double" else c).cast("string")
+            number = F.lit(None) if kind == "string" else c
+            values.append(
+                F.struct(F.lit(name).alias("column_name"), text.alias("value"), number.cast("double").alias("number"))
+            )
+            columns.append((table, name, kind))
+        cells.append(df.select(F.lit(table).alias("table_name"), F.inline(F.array(*values))))
+    counted = (
+        reduce(DataFrame.unionByName, cells)
+        .groupBy("table_name", "column_name", "value")
+        .agg(F.count("*").alias("n"), F.min("number").alias("number"))
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_missing"),
+            F.count("value").alias("n_distinct"),
+            F.min("number").alias("min_value"),
+            F.max("number").alias("max_value"),
+        )
+    )
+    listed = counted.sparkSession.createDataFrame(columns, "table_name string, column_name string, data_type string")
+    return listed.join(counted, ["table_name", "column_name"], "left").fillna(0, ["n_missing", "n_distinct"])

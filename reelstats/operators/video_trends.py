@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions import category_name
+from reelstats.operators.engagement import duration_class
 from reelstats.operators.exports import rolling_mean
 
 #: Days after publishing that make up a video's first week, the first one included.
 FIRST_WEEK_DAYS = 7
 
+#: A day spikes when its views reach this many times the mean of the days before it.
+SPIKE_FACTOR = 3
+BASELINE_DAYS = 28
+
 
 def video_daily(video_daily_views: DataFrame, videos: DataFrame) -> DataFrame:
     """Each video's daily series with its age, seven-row mean and running total of views.
@@ -65,3 +71,84 @@ def first_week_by_publish_hour(daily: DataFrame, videos: DataFrame) -> DataFrame
             F.median("week").alias("median_first_week_views"),
         )
     )
+
+
+def spike_drivers(daily: DataFrame, daily_channel: DataFrame) -> DataFrame:
+    """Each channel's spike days with the video that drove them and that day's subscribers.
+
+    ``daily`` is the result of ``video_daily``.  Days without a row count as
+    zero views in the baseline.  Videos are summed per channel and day first,
+    so the window sees at most one row a day, however large the channel.  The
+    comparison is in whole numbers, so a day exactly at the factor is a spike.
+    """
+    leader = F.min(F.struct((-F.col("views")).alias("order"), "video_id", "views", "age_days"))
+    totals = (
+        daily.where(F.col("channel_id").isNotNull())
+        .groupBy("channel_id", "date")
+        .agg(F.sum("views").alias("channel_views"), leader.alias("top"))
+        .withColumn("_day", F.unix_date("date"))
+    )
+    by_day = Window.partitionBy("channel_id").orderBy("_day")
+    spikes = (
+        totals.withColumn("_before", F.sum("channel_views").over(by_day.rangeBetween(-BASELINE_DAYS, -1)))
+        .withColumn("_age", F.col("_day") - F.min("_day").over(by_day))
+        .where(
+            (F.col("_age") >= BASELINE_DAYS)
+            & (F.col("_before") > 0)
+            & (F.col("channel_views") * BASELINE_DAYS >= F.col("_before") * SPIKE_FACTOR)
+        )
+    )
+    subscribers = daily_channel.select(
+        "channel_id",
+        "date",
+        F.col("subscribersGained").alias("subscribers_gained"),
+        F.col("subscribersLost").alias("subscribers_lost"),
+    )
+    return spikes.join(subscribers, ["channel_id", "date"], "left").select(
+        "channel_id",
+        "date",
+        "channel_views",
+        (F.col("_before") / BASELINE_DAYS).alias("baseline"),
+        "top.video_id",
+        F.col("top.views").alias("video_views"),
+        "top.age_days",
+        (F.col("top.views") / F.col("channel_views")).alias("video_share"),
+        "subscribers_gained",
+        "subscribers_lost",
+    )
+
+
+def spike_video_traits(videos: DataFrame, spikes: DataFrame) -> DataFrame:
+    """Per channel and trait value, how often its videos drive spikes, against all the channel's videos.
+
+    ``videos`` is the master table, ``spikes`` the result of ``spike_drivers``.
+    A video counts once per value.  Each video also carries an empty trait,
+    whose counts are the channel's own, so one aggregate gives both.
+    """
+    def trait(name, value):
+        return F.struct(F.lit(name).alias("trait"), value.cast("string").alias("value"))
+
+    traits = F.array(
+        trait("", F.lit("")),
+        trait("category", F.when(F.col("category_id").isNotNull(), category_name("category_id"))),
+        trait("duration_class", F.when(F.col("duration_seconds").isNotNull(), duration_class(F.col("duration_seconds")))),
+        trait("weekday", F.weekday("published_at") + 1),
+    )
+    held = (
+        videos.select("channel_id", "video_id", F.inline(traits))
+        .where(F.col("value").isNotNull())
+        .distinct()
+    )
+    drivers = spikes.select("video_id").distinct().withColumn("_drove", F.lit(1))
+    counts = (
+        held.join(drivers, "video_id", "left")
+        .groupBy("channel_id", "trait", "value")
+        .agg(F.count("*").alias("n_videos"), F.count("_drove").alias("n_spike_videos"))
+        .withColumn("spike_rate", F.col("n_spike_videos") / F.col("n_videos"))
+    )
+    overall = F.max(F.when(F.col("trait") == "", F.col("spike_rate"))).over(Window.partitionBy("channel_id"))
+    return (
+        counts.withColumn("lift", F.try_divide("spike_rate", overall))
+        .where(F.col("trait") != "")
+        .select("channel_id", "trait", "value", "n_videos", "n_spike_videos", "spike_rate", "lift")
+    )

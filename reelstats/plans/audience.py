@@ -1,4 +1,4 @@
-"""Queries over the country and traffic-source exports."""
+"""Queries over a channel's audience: countries, traffic sources and comment authors."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import audience, rankings
 from reelstats.plans.data import ChannelData
+from reelstats.session import saved
 
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +39,9 @@ def country_concentration(spark: SparkSession, root: str) -> DataFrame:
 def channel_view_sources_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, one wide row of views by traffic source."""
     return audience.view_sources_matrix(ChannelData(spark, root).table("source_exports"))
+
+
+def channel_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """For each pair of channels with a common audience, how many comment authors they share."""
+    d = ChannelData(spark, root)
+    return audience.audience_overlap(saved(audience.audience_circles(d.comment_facts, d.video_keys), "audience-circles"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import comment_stats, reports, sentiment
+from reelstats.operators import comment_stats, comment_topics as topics, reports, sentiment
 from reelstats.plans.data import ChannelData
 from reelstats.session import saved
 
@@ -91,3 +91,20 @@ def early_comment_velocity(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_commenters(spark: SparkSession, root: str) -> DataFrame:
     """Per video, an estimate of distinct comment authors."""
     return comment_stats.approx_distinct_authors(ChannelData(spark, root).comment_facts)
+
+
+def comment_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, the topics its viewers raise in comments and how much of the discussion each takes.
+
+    Topics are learned from all channels' comments together, so that channels can be compared.
+    """
+    d = ChannelData(spark, root)
+    spoken = topics.comment_words(d.comments.select("video_id", "text"))
+    channels = d.video_keys.select("video_id", "channel_id").where("channel_id is not null")
+    # Topics take far more time per byte than a shuffle, so the words are spread over all its partitions.
+    spread = spoken.join(channels, "video_id").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    words = saved(spread, "comment-words")
+    learned = topics.learn_topics(words)
+    if learned is None:
+        return spark.createDataFrame([], topics.SHARE_COLUMNS)
+    return topics.topic_shares(words, *learned)

@@ -788,7 +788,114 @@ SELECT video_id, channel_id, title, published_at, category_id, duration_iso8601,
 )
 
 # Query name -> reference statement.
+VIDEO_METADATA_HISTORY = _q(
+    f"""
+, fetches AS (
+  SELECT DISTINCT id AS video_id, fetched_at, snippet.title AS title, snippet.description AS description,
+    coalesce(array_to_string(snippet.tags, '|'), '') AS tags,
+    {_whole("snippet.categoryId", "INTEGER")} AS category_id, status.privacyStatus AS privacy_status,
+    {_whole("statistics.viewCount", "BIGINT")} AS view_count
+  FROM video_items WHERE id IN (SELECT video_id FROM listed_ids)
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at) AS n FROM fetches
+),
+runs AS (
+  SELECT a.*, sum(CASE WHEN b.video_id IS NOT NULL AND a.title IS NOT DISTINCT FROM b.title
+      AND a.description IS NOT DISTINCT FROM b.description AND a.tags = b.tags
+      AND a.category_id IS NOT DISTINCT FROM b.category_id
+      AND a.privacy_status IS NOT DISTINCT FROM b.privacy_status THEN 0 ELSE 1 END)
+    OVER (PARTITION BY a.video_id ORDER BY a.n) AS version
+  FROM numbered a LEFT JOIN numbered b ON a.video_id = b.video_id AND a.n = b.n + 1
+)
+SELECT video_id, CAST(version AS INTEGER) AS version, any_value(title) AS title,
+  any_value(description) AS description, any_value(tags) AS tags, any_value(category_id) AS category_id,
+  any_value(privacy_status) AS privacy_status, min(fetched_at) AS valid_from,
+  lead(min(fetched_at)) OVER (PARTITION BY video_id ORDER BY version) AS valid_to, count(*) AS n_fetches,
+  list(view_count ORDER BY n)[1] AS first_view_count, list(view_count ORDER BY n)[-1] AS last_view_count
+FROM runs GROUP BY video_id, version
+"""
+)
+CHANNEL_AUDIENCE_OVERLAP = _q(
+    """
+, heard AS (
+  SELECT DISTINCT m.channel_id, c.author FROM comments c JOIN video_metadata m USING (video_id)
+  WHERE c.author IS NOT NULL AND m.channel_id IS NOT NULL
+),
+sizes AS (SELECT channel_id, count(*) AS n FROM heard GROUP BY 1)
+SELECT p.*, a.n AS authors_a, b.n AS authors_b, p.shared_authors / (a.n + b.n - p.shared_authors) AS jaccard
+FROM (
+  SELECT x.channel_id AS channel_a, y.channel_id AS channel_b, count(*) AS shared_authors
+  FROM heard x JOIN heard y ON x.author = y.author AND x.channel_id < y.channel_id GROUP BY 1, 2
+) p JOIN sizes a ON a.channel_id = channel_a JOIN sizes b ON b.channel_id = channel_b
+"""
+)
+_VIDEO_DAILY = f"""
+, video_days AS (
+  SELECT video_id, date, max(views) AS views FROM video_daily_views
+  WHERE date IS NOT NULL AND views >= 0 GROUP BY 1, 2
+),
+video_daily AS (
+  SELECT d.video_id, d.date, m.channel_id, CAST(d.date - CAST(m.published_at AS DATE) AS INTEGER) AS age_days, d.views,
+    {_rnd("avg(d.views) OVER (PARTITION BY d.video_id ORDER BY d.date ROWS 6 PRECEDING)", 2)} AS views_7d_avg,
+    sum(d.views) OVER (PARTITION BY d.video_id ORDER BY d.date) AS cumulative_views
+  FROM video_days d LEFT JOIN video_metadata m USING (video_id)
+)"""
+VIDEO_DAILY_TREND = _q(_VIDEO_DAILY + " SELECT * FROM video_daily")
+_SPIKES = (
+    _VIDEO_DAILY
+    + """,
+channel_days AS (
+  SELECT channel_id, date, sum(views) AS total FROM video_daily WHERE channel_id IS NOT NULL GROUP BY 1, 2
+),
+with_baseline AS (
+  SELECT t.channel_id, t.date, t.total, t.date - (SELECT min(f.date) FROM channel_days f WHERE f.channel_id = t.channel_id) AS age,
+    (SELECT sum(b.total) FROM channel_days b WHERE b.channel_id = t.channel_id
+      AND b.date BETWEEN t.date - 28 AND t.date - 1) AS before
+  FROM channel_days t
+),
+spikes AS (
+  SELECT s.channel_id, s.date, s.total AS channel_views, s.before / 28 AS baseline, v.video_id, v.views AS video_views,
+    v.age_days, v.views / s.total AS video_share, c.subscribersGained AS subscribers_gained,
+    c.subscribersLost AS subscribers_lost
+  FROM with_baseline s JOIN video_daily v ON v.channel_id = s.channel_id AND v.date = s.date
+  LEFT JOIN daily_channel c ON c.channel_id = s.channel_id AND c.date = s.date
+  WHERE s.age >= 28 AND s.before > 0 AND s.total * 28 >= s.before * 3
+  QUALIFY row_number() OVER (PARTITION BY s.channel_id, s.date ORDER BY v.views DESC, v.video_id) = 1
+)"""
+)
+SPIKE_DRIVERS = _q(_SPIKES + " SELECT * FROM spikes")
+SPIKE_VIDEO_TRAITS = _q(
+    _SPIKES
+    + f""",
+held AS (
+  SELECT channel_id, video_id, 'category' AS trait, {CATEGORY_NAME.format(c="category_id")} AS value FROM master_video
+  UNION SELECT channel_id, video_id, 'duration_class', CASE WHEN duration_seconds < 60 THEN 'short'
+    WHEN duration_seconds < 1200 THEN 'medium' WHEN duration_seconds >= 1200 THEN 'long' END FROM master_video
+  UNION SELECT channel_id, video_id, 'weekday', CAST(isodow(published_at) AS VARCHAR) FROM master_video
+),
+channels AS (
+  SELECT channel_id, count(DISTINCT video_id) AS n,
+    count(DISTINCT video_id) FILTER (WHERE video_id IN (SELECT video_id FROM spikes)) AS s
+  FROM master_video GROUP BY 1
+),
+counted AS (
+  SELECT channel_id, trait, value, count(*) AS n_videos,
+    count(*) FILTER (WHERE video_id IN (SELECT video_id FROM spikes)) AS n_spike_videos
+  FROM held WHERE value IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT k.*, n_spike_videos / n_videos AS spike_rate,
+  CASE WHEN c.s > 0 THEN (n_spike_videos / n_videos) / (c.s / c.n) END AS lift
+FROM counted k JOIN channels c ON c.channel_id IS NOT DISTINCT FROM k.channel_id
+"""
+)
+
 REFERENCE_SQL = {
+    "video_metadata_history": VIDEO_METADATA_HISTORY,
+    "channel_audience_overlap": CHANNEL_AUDIENCE_OVERLAP,
+    "video_daily_trend": VIDEO_DAILY_TREND,
+    "spike_drivers": SPIKE_DRIVERS,
+    "spike_video_traits": SPIKE_VIDEO_TRAITS,
     "ingest_video_details": INGEST_VIDEO_DETAILS,
     "ingest_comments": INGEST_COMMENTS,
     "load_video_exports": LOAD_VIDEO_EXPORTS,

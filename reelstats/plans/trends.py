@@ -75,3 +75,19 @@ def retention_by_publish_hour(spark: SparkSession, root: str) -> DataFrame:
     d = ChannelData(spark, root)
     daily = saved(video_trends.video_daily(d.table("video_daily_views"), d.video_keys), "video_daily")
     return video_trends.first_week_by_publish_hour(daily, d.video_keys)
+
+
+def _spikes(d: ChannelData) -> DataFrame:
+    daily = video_trends.video_daily(d.table("video_daily_views"), d.video_keys)
+    return video_trends.spike_drivers(daily, d.daily)
+
+
+def spike_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each day a channel's views spike, the video that drove it and what subscribers did."""
+    return _spikes(ChannelData(spark, root))
+
+
+def spike_video_traits(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, categories, lengths and publish weekdays over-represented among spike videos."""
+    d = ChannelData(spark, root)
+    return video_trends.spike_video_traits(d.master, _spikes(d))

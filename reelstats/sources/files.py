@@ -8,8 +8,6 @@ files (or JSON Lines) and use Parquet between stages.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +25,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Written times keep their microseconds.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+# Text that is a whole number, and text that is any number.
+WHOLE = r"^[+-]?\d+\z"
+NUMBER = r"^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|Infinity)\z"
+
 
 def read_landed_json(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
     """Landed API responses as JSON, one response per line (or per file with ``multiline``).
@@ -66,30 +71,51 @@ def read_export_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def _typed(raw: DataFrame) -> DataFrame:
+    """Text columns as bigint or double where all their values allow it.
+
+    One aggregate looks at every value, so the types never depend on a sample.
+    """
+    free = [c for c in raw.columns if c not in NULL_TOKEN_EXEMPT]
+    if not free:
+        return raw
+    checks = []
+    for i, name in enumerate(free):
+        c = F.col(f"`{name}`")
+        whole = F.when(c.isNotNull(), c.rlike(WHOLE) & c.try_cast("bigint").isNotNull())
+        checks.append(F.bool_and(whole).alias(f"whole_{i}"))
+        checks.append(F.bool_and(c.rlike(NUMBER)).alias(f"number_{i}"))
+    found = raw.agg(*checks).first()
+    types = {
+        name: "bigint" if found[f"whole_{i}"] else "double" if found[f"number_{i}"] else "string"
+        for i, name in enumerate(free)
+    }
+    return raw.select(*[F.col(f"`{c}`").cast(types.get(c, "string")).alias(c) for c in raw.columns])
+
+
 def read_folder(spark: SparkSession, folder: str, null_tokens=NULL_TOKENS) -> dict[str, DataFrame]:
-    """Every ``*.csv`` in a folder as its own table, named by the file stem.
+    """Every ``{name}.csv`` in a folder, a file or a folder of part files, as its own table.
 
-    Null tokens become null in all text columns but the exempt ones; types
-    are inferred, as in an exploratory load.
+    Missing-value tokens become null before the columns are typed, so a
+    column of numbers with some ``N/A`` is numeric.  ``NaN`` and empty text
+    are missing everywhere, the other tokens not in ids, titles and country
+    codes, which stay text.  Spark lists the folder, so any file system that
+    it reads will do.
     """
     configure(spark)
+    listing = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.csv").select("path")
+    in_parts = F.element_at(F.split("path", "/"), -2).endswith(".csv")
+    table = listing.select(
+        F.when(in_parts, F.regexp_extract("path", "^(.*)/[^/]*$", 1)).otherwise(F.col("path")).alias("path")
+    )
     tables = {}
-    for entry in sorted(os.listdir(folder)):
-        if not entry.endswith(".csv"):
-            continue
-        raw = (
-            spark.read.options(**CSV_OPTIONS)
-            .option("inferSchema", "true")
-            .option("nullValue", "")
-            .csv(os.path.join(folder, entry))
-        )
-        cols = []
-        for field in raw.schema.fields:
-            c = F.col(f"`{field.name}`")
-            if field.dataType.simpleString() == "string" and field.name not in NULL_TOKEN_EXEMPT:
-                c = null_tokens_to_null(c, null_tokens)
-            cols.append(c.alias(field.name))
-        tables[entry[: -len(".csv")]] = raw.select(*cols)
+    for row in table.distinct().orderBy("path").collect():
+        raw = spark.read.options(**CSV_OPTIONS).csv(row.path)
+        cells = [
+            null_tokens_to_null(F.col(f"`{c}`"), ("", "NaN") if c in NULL_TOKEN_EXEMPT else (*null_tokens, "", "NaN")).alias(c)
+            for c in raw.columns
+        ]
+        tables[row.path.rsplit("/", 1)[1].removesuffix(".csv")] = _typed(raw.select(*cells))
     return tables
 
 
@@ -102,7 +128,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool
     """
     if skip_empty and df.isEmpty():
         return False
-    writer = df.write
+    writer = df.write.option("timestampFormat", TIME_FORMAT)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
@@ -114,4 +140,4 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool
 
 def archive_raw(df: DataFrame, path: str) -> None:
     """Keep the nested records as JSON Lines beside the flat tables."""
-    df.write.option("ignoreNullFields", "false").json(path)
+    df.write.option("ignoreNullFields", "false").option("timestampFormat", TIME_FORMAT).json(path)

@@ -94,6 +94,14 @@ VIDEO_ITEM = T.StructType(
     ]
 )
 
+# One API response: up to 50 video resources fetched together.
+VIDEO_PAGE = T.StructType(
+    [
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("items", T.ArrayType(T.StructType([f for f in VIDEO_ITEM if f.name != "fetched_at"]))),
+    ]
+)
+
 UPLOAD_PAGE = T.StructType(
     [
         T.StructField("playlistId", T.StringType()),
@@ -158,6 +166,7 @@ LANDED_SCHEMAS = {
     "channel_pages": CHANNEL_PAGE,
     "upload_pages": UPLOAD_PAGE,
     "video_items": VIDEO_ITEM,
+    "video_pages": VIDEO_PAGE,
     "thread_pages": THREAD_PAGE,
 }
 

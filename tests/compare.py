@@ -23,6 +23,7 @@ TABLES = (
     "daily_exports",
     "country_exports",
     "source_exports",
+    "video_daily_views",
     "lexicon_terms",
 )
 

@@ -5,6 +5,7 @@ import json
 import os
 
 from reelstats.operators import ingest
+from reelstats.operators.quality import profile_columns
 from reelstats.sources import read_export_csv, read_folder, read_landed_json, write_table
 
 
@@ -32,7 +33,23 @@ def test_null_tokens_are_missing_except_in_exempt_columns(spark, tmp_path):
     (folder / "daily.csv").write_text("channel_id,day,views\nNA,NA,1\nc2,missing,N/A\n")
     tables = read_folder(spark, str(folder))
     rows = sorted(tables["daily"].collect(), key=lambda r: r["channel_id"])
-    assert [(r["channel_id"], r["day"]) for r in rows] == [("NA", None), ("c2", None)]
+    assert [(r["channel_id"], r["day"], r["views"]) for r in rows] == [("NA", None, 1), ("c2", None, None)]
+    assert dict(tables["daily"].dtypes) == {"channel_id": "string", "day": "string", "views": "bigint"}
+
+
+def test_a_written_folder_is_typed_and_profiled(spark, tmp_path):
+    folder = str(tmp_path / "exports")
+    rows = [(" NA ", "1", 1.0, None, "NaN"), ("NA", "2", -0.0, None, "x"), ("NA", "N/A", 0.0, None, "X"), ("", "2", float("nan"), None, "x")]
+    table = spark.createDataFrame(rows, "title string, `Some Count` string, rate double, nothing string, text_or_so string")
+    write_table(table, f"{folder}/a.csv", fmt="csv")
+    write_table(table.limit(0), f"{folder}/b.csv", fmt="csv")
+    got = [tuple(r) for r in profile_columns(read_folder(spark, folder)).orderBy("table_name", "column_name").collect()]
+    assert got[:5] == [
+        ("a", "nothing", "string", 4, 0, None, None), ("a", "rate", "double", 1, 2, 0.0, 1.0),
+        ("a", "some_count", "bigint", 1, 2, 1.0, 2.0), ("a", "text_or_so", "string", 1, 2, None, None),
+        ("a", "title", "string", 1, 2, None, None),
+    ]
+    assert {r[2:5] for r in got[5:]} == {("string", 0, 0)} and len(got) == 10
 
 
 def test_write_skips_empty_tables(spark, tmp_path):
