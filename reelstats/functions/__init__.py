@@ -6,10 +6,8 @@ from reelstats.functions.nested import best_thumbnail, join_tags, whole_number
 from reelstats.functions.numeric import pct_change, pearson, ratio, rnd, sum_or_zero
 from reelstats.functions.text import (
     contains_literal,
-    count_occurrences,
     normalize_text,
     null_tokens_to_null,
-    split_ws,
     standardize_id,
     strip_ws,
     truncate_text,
@@ -32,7 +30,6 @@ __all__ = [
     "best_thumbnail",
     "category_name",
     "contains_literal",
-    "count_occurrences",
     "day_text",
     "days_since",
     "iso_duration_seconds",
@@ -46,7 +43,6 @@ __all__ = [
     "pearson",
     "ratio",
     "rnd",
-    "split_ws",
     "standardize_id",
     "strip_ws",
     "sum_or_zero",

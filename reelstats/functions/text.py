@@ -37,11 +37,6 @@ def normalize_text(col: Column | str) -> Column:
     return F.lower(F.regexp_replace(strip_ws(col), rf"{WS_CLASS}+", " "))
 
 
-def split_ws(col: Column | str) -> Column:
-    """Split on runs of white space, dropping empty pieces (like ``str.split()``)."""
-    return F.split(strip_ws(col), rf"{WS_CLASS}+")
-
-
 def truncate_text(col: Column | str, n: int, marker: str = "") -> Column:
     """First ``n`` code points; ``marker`` is appended only when text was cut."""
     c = _c(col)
@@ -60,11 +55,3 @@ def null_tokens_to_null(col: Column | str, tokens=NULL_TOKENS) -> Column:
 def contains_literal(col: Column | str, term: str) -> Column:
     """Case-insensitive literal substring test; ``%`` and ``_`` are plain characters."""
     return F.contains(F.lower(_c(col)), F.lower(F.lit(term)))
-
-
-def count_occurrences(col: Column | str, token: Column) -> Column:
-    """How often ``token`` occurs in the text, counted in code points."""
-    c = _c(col)
-    return F.try_divide(
-        F.length(c) - F.length(F.replace(c, token, F.lit(""))), F.length(token)
-    ).cast("bigint")

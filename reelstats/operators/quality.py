@@ -86,13 +86,14 @@ def data_quality_counts(exports: Mapping[str, DataFrame], by: Sequence[str] = BY
 
 
 def assert_clean(violations: DataFrame) -> None:
-    """Raise when any check found a violation (one small job)."""
-    bad = violations.where(F.col("violations") > 0).limit(20).collect()
+    """Raise when any check found a violation, naming the worst and counting all."""
+    failed = violations.where(F.col("violations") > 0)
+    bad = failed.orderBy(F.desc("violations")).limit(20).collect()
     if bad:
         listed = ", ".join(
             f"{r['table_name']}.{r['column_name']} {r['check']}: {r['violations']}" for r in bad
         )
-        raise ValueError(f"data-quality checks failed: {listed}")
+        raise ValueError(f"{failed.count()} data-quality checks failed, the worst: {listed}")
 
 
 def normalize_column_name(name: str) -> str:

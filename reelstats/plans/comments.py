@@ -101,9 +101,7 @@ def comment_topics(spark: SparkSession, root: str) -> DataFrame:
     d = ChannelData(spark, root)
     spoken = topics.comment_words(d.comments.select("video_id", "text"))
     channels = d.video_keys.select("video_id", "channel_id").where("channel_id is not null")
-    # Topics take far more time per byte than a shuffle, so the words are spread over all its partitions.
-    spread = spoken.join(channels, "video_id").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    words = saved(spread, "comment-words")
+    words = saved(spoken.join(channels, "video_id"), "comment-words")
     learned = topics.learn_topics(words)
     if learned is None:
         return spark.createDataFrame([], topics.SHARE_COLUMNS)
