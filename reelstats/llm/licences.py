@@ -1,10 +1,11 @@
 """Licence scan by sentence rules, in Spark's own functions.
 
 A text is lower-cased, cut into sentences and each sentence reduced to its words.
-Sentences that licences are made of have identifiers.  The identifiers of a text,
-in order, are matched against rules: a rule is a sequence of identifiers that must
-follow each other with no other known sentence between.  A longer rule wins over
-one that it contains.
+Sentences that licences are made of have identifiers, and so have notices that
+put a work under a licence by its name, however they are worded.  The identifiers
+of a text, in order, are matched against rules: a rule is a sequence of
+identifiers that must follow each other with no other known sentence between.  A
+longer rule wins over one that it contains.
 """
 
 from __future__ import annotations
@@ -14,11 +15,8 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.tables import documents, texts_of
 
-#: Sentences by identifier, as words in lower case.
+#: Sentences by identifier, as words in lower case, cut where ``_SENTENCE_END`` cuts the published texts.
 SENTENCES = {
-    "mit-notice": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
-    "mit-title": "the mit license",
     "mit-grant": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
         "documentation files the software to deal in the software without restriction including without limitation the "
@@ -33,22 +31,12 @@ SENTENCES = {
         "the software is provided as is without warranty of any kind express or implied including but not limited to the "
         "warranties of merchantability fitness for a particular purpose and noninfringement"
     ),
-    "apache-notice": "licensed under the apache license version 2.0",
-    "apache-header": "licensed under the apache license version 2.0 the license",
-    "apache-condition": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl3-licensed": "licensed under the gnu general public license version 3",
-    "gpl2-licensed": "licensed under the gnu general public license version 2",
-    "gpl-free": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-        "license as published by the free software foundation either version 3 of the license or at your option any later "
-        "version"
-    ),
-    "gpl-warranty": (
-        "this program is distributed in the hope that it will be useful but without any warranty without even the implied "
-        "warranty of merchantability or fitness for a particular purpose"
+    "gpl-terms": (
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
+        "free software foundation"
     ),
+    "gpl2-or-later": "either version 2 of the license or at your option any later version",
+    "gpl3-or-later": "either version 3 of the license or at your option any later version",
     "bsd-grant": (
         "redistribution and use in source and binary forms with or without modification are permitted provided that the "
         "following conditions are met"
@@ -61,44 +49,68 @@ SENTENCES = {
         "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
         "disclaimer in the documentation and or other materials provided with the distribution"
     ),
-    "cc-by-nc-notice": "licensed under cc by nc 4.0",
-    "cc-by-notice": "licensed under cc by 4.0",
-    "cc-by-sa-notice": "licensed under cc by sa 4.0",
-    "cc0-notice": "released into the public domain under cc0 1.0",
+    "bsd-advertising": (
+        "all advertising materials mentioning features or use of this software must display the following acknowledgement"
+    ),
+    # The names before it differ from text to text.
+    "bsd-endorsement": (
+        "be used to endorse or promote products derived from this software without specific prior written permission"
+    ),
 }
-#: Each rule's licence and the identifiers that must follow each other.
+_LATER = " or (?:at your option )?(?:any )?(?:later|newer)"
+_GPL = r"(?:gnu )?(?:general public licen[cs]e|gpl)(?: gpl)? ?(?:version |v ?)?"
+_CC_BY = "(?:cc by|creative commons attribution)"
+#: Licences by the names that notices give them: patterns over words in lower case.
+NAMES = {
+    "MIT": "(?:mit|expat)",
+    "Apache-2.0": r"apache(?: software)?(?: licen[cs]e)? (?:version |v ?)?2(?:\.0)?",
+    "GPL-2.0": rf"{_GPL}2(?:\.0)?(?!\S)(?!{_LATER})",
+    "GPL-2.0-or-later": rf"{_GPL}2(?:\.0)?{_LATER}",
+    "GPL-3.0": rf"{_GPL}3(?:\.0)?(?!\S)(?!{_LATER})",
+    "GPL-3.0-or-later": rf"{_GPL}3(?:\.0)?{_LATER}",
+    "BSD-2-Clause": "(?:bsd 2 clause|(?:2 clause|simplified) bsd)",
+    "BSD-3-Clause": "(?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
+    "CC-BY-4.0": rf"{_CC_BY} (?:international )?4\.0",
+    "CC-BY-NC-4.0": rf"{_CC_BY} (?:nc|non ?commercial) (?:international )?4\.0",
+    "CC-BY-SA-4.0": rf"{_CC_BY} (?:sa|share ?alike) (?:international )?4\.0",
+    "CC0-1.0": r"(?:cc0|creative commons zero)(?: (?:version |v ?)?1\.0)?",
+}
+#: What leads to a licence's name in a notice; names of further licences may stand between.
+_NOTICE = (
+    r"(?<!\S)(?:(?<!not )(?:licensed|released|distributed|published|provided|available|dedicated)(?: \S+){0,4}? under|"
+    r"licen[cs]e(?: identifier)?)"
+    rf"(?: (?:the|an?|terms|conditions|of|either|both|and|or|licen[cs]e|international|{'|'.join(NAMES.values())})(?!\S))*? "
+)
+#: Each rule's licence and the identifiers that must follow each other; a notice is a rule by itself.
 RULES = (
-    ("MIT", ("mit-notice",)),
-    ("MIT", ("mit-licensed",)),
     ("MIT", ("mit-grant", "mit-condition", "as-is")),
-    ("MIT", ("mit-title", "mit-grant", "mit-condition", "as-is")),
-    ("Apache-2.0", ("apache-notice",)),
-    ("Apache-2.0", ("apache-header", "apache-condition", "apache-copy")),
-    ("GPL-3.0", ("gpl3-notice",)),
-    ("GPL-3.0", ("gpl3-licensed",)),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl-warranty")),
-    ("GPL-2.0", ("gpl2-licensed",)),
+    ("GPL-2.0-or-later", ("gpl-terms", "gpl2-or-later")),
+    ("GPL-3.0-or-later", ("gpl-terms", "gpl3-or-later")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
-    ("CC-BY-4.0", ("cc-by-notice",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
-    ("CC0-1.0", ("cc0-notice",)),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement")),
+    *((licence, (f"{licence}-notice",)) for licence in NAMES),
 )
-#: A sentence ends at a mark before white space or at an empty line; other line ends may lie inside it.
-_SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n\s*\n"
+#: A sentence ends at a mark before white space or at a line without letters and digits; other line ends may lie inside it.
+#: The colon in "License: MIT" ends none.
+_SENTENCE_END = r"[.!?;]+(?=\s|$)|(?<!licen[cs]e|identifier):+(?=\s|$)|\n[^\p{L}\p{N}\n]*\n"
 
 
 def _sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order."""
-    known = F.create_map(*(F.lit(x) for id_, words in SENTENCES.items() for x in (words, id_)))
-    # Marks between words become single spaces; a point between digits belongs to a version number.
-    words = lambda s: F.trim(F.regexp_replace(s, r"(?:[^\p{L}\p{N}.]|\.(?!\d)|(?<!\d)\.)+", " "))
-    telling = "licen|copyright|permi|redistribut|warrant|public domain"
+    # Marks between words become single spaces; a point between digits belongs to a version number, a plus behind it to later ones.
+    later = lambda s: F.regexp_replace(s, r"(?<=\d)\+", " or later")
+    words = lambda s: F.trim(F.regexp_replace(later(s), r"(?:[^\p{L}\p{N}.]|\.(?!\d)|(?<!\d)\.)+", " "))
+    telling = "licen|copyright|permi|redistribut|warrant|public domain|version|advertis| under\\s"
     sentences = F.filter(F.split(F.lower(text), _SENTENCE_END), lambda s: s.rlike(telling))
-    # Text without marks may run into a notice on a line of its own, before it or behind it.
-    line = lambda s, which: F.element_at(F.split(F.trim(s), r"\s*\n\s*"), which)
-    named = lambda s: F.coalesce(*(F.try_element_at(known, words(x)) for x in (s, line(s, -1), line(s, 1))))
-    return F.filter(F.transform(sentences, named), lambda x: x.isNotNull())
+    # A sentence is looked for inside another one, as text without marks may run into it.
+    known = lambda s: F.array_compact(
+        F.array(
+            *(F.when(F.contains(s, F.lit(words)), F.lit(id_)) for id_, words in SENTENCES.items()),
+            *(F.when(s.rlike(rf"{_NOTICE}{name}(?!\S)"), F.lit(f"{licence}-notice")) for licence, name in NAMES.items()),
+        )
+    )
+    return F.flatten(F.transform(F.transform(sentences, words), known))
 
 
 def _matched(ids: Column) -> Column:
