@@ -2,10 +2,14 @@
 
 Three patterns find secrets by form: values assigned to a telling name, access
 key ids, and long hexadecimal runs.  Beyond them, every long string of letters
-and digits near a telling word is a candidate.  A zstandard compressor primed with
-common identifiers and with the text around the candidate then shows how many
-bytes the candidate adds.  An identifier that the code uses elsewhere adds a few;
-a random key adds nearly all of its length, and is reported as ``novel``.
+and digits near a telling word is a candidate, and so is one that directly follows
+or precedes a candidate, as the lines of a key block and the parts of a bearer
+token do.  A zstandard compressor primed with common identifiers and with the text
+around the candidate then shows how many bytes the candidate adds.  An identifier
+made of words that the code uses adds some; a random key adds nearly all of its
+length, and is reported as ``novel``.  Of other copies of the candidate only plain
+words prime the compressor, so a key that stands there twice is as novel as one that
+stands alone.
 """
 
 from __future__ import annotations
@@ -34,13 +38,22 @@ LEAST_VALUE, LEAST_ACCESS = 8, 16
 #: Words that an assigned secret's name contains, and further ones that make a place sensitive.
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 CONTEXTS = (*NAMES, "credential", "bearer", "authorization", "private_key", "private key", "signature", "pwd", "passphrase")
-_CANDIDATE = re.compile(
-    rf"(?:{'|'.join(CONTEXTS)})[^\n]{{0,24}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{20,}})", re.ASCII | re.IGNORECASE
-)
+_CONTEXT = re.compile("|".join(CONTEXTS), re.ASCII | re.IGNORECASE)
+#: Characters before and after a string, line breaks included, in which a telling word makes it a candidate.
+REACH = 100
+_STRING = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=-----))(?!-)(?:[A-Za-z0-9+/_]|-(?!----)){20,}={0,2}")
+#: What may stand between the lines of a key block or the parts of a token.
+_JOINT = re.compile(r"""(?:[\s.:"'>#*,+]|\\[nr]?){1,12}|\.[A-Za-z0-9_-]{1,19}\.""")
+#: A short part between two long ones, and the short last line of a key block.
+_SHORT_PART = re.compile(r"\.([A-Za-z0-9_-]+)(?=\.[A-Za-z0-9_-]{20})|(?:\s|\\[nr])+([A-Za-z0-9+/]+={0,2})(?=(?:\s|\\[nr])*-----END)")
+#: A part of an identifier that is made of words, as opposed to one of a key.
+_WORDS = re.compile("(?:[A-Z]+|[a-z]*(?:[A-Z][a-z]+)*)[0-9]{0,4}")
 #: Characters of text before and after a candidate that prime the compressor.
 AROUND = 2000
 #: Bytes that a novel string adds for each of its own, at least.
 NOVELTY = 0.8
+#: Characters compressed at a time: so few that the compressor finds repeats, but does not recode single characters.
+PIECE = 48
 IDENTIFIERS = (
     "access_token refresh_token client_secret client_id session_id user_id user_name password_hash secret_key "
     "private_key public_key authorization authentication credentials configuration environment application "
@@ -70,7 +83,32 @@ def added_bytes(candidate: str, around: str) -> int:
         (IDENTIFIERS + around).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
     compressor = zstandard.ZstdCompressor(level=6, dict_data=primer, write_content_size=False, write_dict_id=False)
-    return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
+    pieces = [candidate[k : k + PIECE].encode() for k in range(0, len(candidate), PIECE)]
+    return sum(len(compressor.compress(piece)) for piece in pieces) - len(pieces) * len(compressor.compress(b""))
+
+
+def _candidates(text: str) -> list[re.Match]:
+    """Long strings near a telling word, and those joined to them."""
+    strings = list(_STRING.finditer(text))
+    near = [
+        bool(_CONTEXT.search(text, max(0, m.start() - REACH), m.start()) or _CONTEXT.search(text, m.end(), m.end() + REACH))
+        for m in strings
+    ]
+    joined = [bool(_JOINT.fullmatch(text, a.end(), b.start())) for a, b in zip(strings, strings[1:])]
+    for k in range(1, len(strings)):
+        near[k] |= near[k - 1] and joined[k - 1]
+    for k in range(len(strings) - 1, 0, -1):
+        near[k - 1] |= near[k] and joined[k - 1]
+    return [m for m, is_near in zip(strings, near) if is_near]
+
+
+def _around(text: str, start: int, end: int) -> str:
+    """The text around a candidate; of its other copies only the words are left."""
+    own, size = text[start:end], end - start
+    words = re.sub("[A-Za-z0-9]+", lambda m: m[0] if _WORDS.fullmatch(m[0]) else " " * len(m[0]), own)
+    before = text[max(0, start - AROUND - size) : start].replace(own, words)
+    after = text[end : end + AROUND + size].replace(own, words)
+    return before[-AROUND:] + after[:AROUND]
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -84,14 +122,17 @@ def find_secrets(text: str) -> list[Span]:
     found += [Span(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(text) if len(m[0]) >= LEAST_ACCESS]
     found += [Span(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
     if any(word in lower for word in CONTEXTS):
-        known = sorted((s.start, s.end) for s in found)
-        for m in _CANDIDATE.finditer(text):
-            start, end = m.span(1)
-            mixed = re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])
-            if mixed and not any(a < end and start < b for a, b in known):
-                around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
-                if added_bytes(m[1], around) >= NOVELTY * len(m[1]):
-                    found.append(Span(start, 3, end, start))
+        known = [(s.start, s.end, s.rank) for s in found]
+        for m in _candidates(text):
+            start, end = m.span()
+            mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
+            # A string that an assignment overlaps is its name or value; other forms may cover only a part of it.
+            if not mixed or any(a < end and start < b and (rank == 0 or a <= start and end <= b) for a, b, rank in known):
+                continue
+            if added_bytes(m[0], _around(text, start, end)) >= NOVELTY * len(m[0]):
+                found.append(Span(start, 3, end, start))
+                if short := _SHORT_PART.match(text, end):
+                    found.append(Span(short.start(short.lastindex), 3, short.end(), short.start(short.lastindex)))
     return sorted(found)
 
 
