@@ -1,11 +1,15 @@
 """Prepares a training corpus: quality, duplicates, secrets, packing.
 
 Each stage takes the documents that the one before has kept and written, and the
-folder of the tables.  All but the last return the columns of ``documents``.
+folder of the tables.  All but the last return the columns of ``documents`` and
+``row_id``, each row's own key: duplicates are decided by it, so rows that repeat an
+id or have none are rows like any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,31 +17,37 @@ from reelstats.llm.exact_duplicates import exact_duplicates
 from reelstats.llm.labelled import labelled_sample
 from reelstats.llm.near_duplicates import near_duplicates
 from reelstats.llm.packing import packed_sequences, vocabulary_text
-from reelstats.llm.quality_votes import MOST, learn_voters, quality_scores
+from reelstats.llm.quality_votes import MOST, learn_voters, without_poor
 from reelstats.llm.secret_scan import without_secrets
 from reelstats.llm.tables import saved
 from reelstats.sources.tables import read_table
 
 
-def _keep(docs: DataFrame, decided: DataFrame, keep: str) -> DataFrame:
-    """The rows of ``docs`` whose id was decided to stay."""
-    return docs.join(decided.where(keep).select("doc_id"), "doc_id", "left_semi")
+KEY = "row_id"
+
+
+def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``decide`` keeps, told apart by their keys."""
+    if KEY not in docs.columns:
+        docs = saved(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+    decided = decide(docs.select(F.col(KEY).alias("doc_id"), "text"))
+    return docs.join(decided.where("kept").select(F.col("doc_id").alias(KEY)), KEY, "left_semi").select(docs.columns)
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that look like the poor ones among the labelled."""
     voters = learn_voters(labelled_sample(spark, sf_dir, read_table(spark, sf_dir, "documents"), "quality", MOST))
-    return _keep(docs, quality_scores(docs, voters), "predicted = 1")
+    return without_poor(docs, voters).withColumn(KEY, F.monotonically_increasing_id())
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _keep(docs, exact_duplicates(docs), "kept")
+    return _kept(docs, exact_duplicates)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of nearly equal texts."""
-    return _keep(docs, near_duplicates(docs), "kept")
+    return _kept(docs, near_duplicates)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

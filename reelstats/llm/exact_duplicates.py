@@ -66,28 +66,31 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = np.repeat(np.arange(len(counts)), counts)
             yield pa.RecordBatch.from_arrays(
                 [
+                    batch.column("row_id").take(pa.array(row)),
                     batch.column("doc_id").take(pa.array(row)),
                     pa.array(np.arange(len(row)) - first[row]),
                     pa.array(hashes(raw, starts, stops, fold=False).view(np.int64)),
                     pa.array([hashlib.sha256(data[a:b]).digest() for a, b in zip(starts, stops)], pa.binary()),
                     pa.array(whole_text, pa.string()).take(pa.array(row)),
                 ],
-                ["doc_id", "position", "hash", "content", "text_sha256"],
+                ["row_id", "doc_id", "position", "hash", "content", "text_sha256"],
             )
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``) by equal text.
 
-    Returns one row per document: ``doc_id``, ``keep_id`` (the largest ``doc_id``
-    with its text), ``group_size``, ``kept`` (true for that document) and
-    ``text_sha256`` of the lower-cased text.  Null counts as an empty text, and
-    empty texts are equal to each other.  Ids must be distinct.  Other columns of
-    ``docs`` are ignored; an empty table gives an empty result.
+    Returns one row per row of ``docs``: ``doc_id``, ``keep_id`` (the largest
+    ``doc_id`` with its text), ``group_size``, ``kept`` (true for one row of each
+    group, which has that id) and ``text_sha256`` of the lower-cased text.  Null
+    counts as an empty text, and empty texts are equal to each other.  Rows with
+    equal ids are rows of their own, so a repeated row is a duplicate of itself; a
+    row without an id is kept only if no row of its group has one.  Other columns
+    of ``docs`` are ignored; an empty table gives an empty result.
     """
     chunks = saved(
-        texts_of(docs).mapInArrow(
-            _chunks, "doc_id long, position long, hash long, content binary, text_sha256 string"
+        texts_of(docs).withColumn("row_id", F.monotonically_increasing_id()).mapInArrow(
+            _chunks, "row_id long, doc_id long, position long, hash long, content binary, text_sha256 string"
         ),
         "chunks",
     )
@@ -95,18 +98,24 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     identifier = F.struct("hash", F.array_position("contents", F.col("content")).alias("version"))
     recipes = saved(
         chunks.join(store, "hash")
-        .groupBy("doc_id")
+        .groupBy("row_id")
         .agg(
+            F.first("doc_id").alias("doc_id"),
             F.sort_array(F.collect_list(F.struct("position", identifier.alias("chunk")))).getField("chunk").alias("recipe"),
             F.first("text_sha256").alias("text_sha256"),
         ),
         "recipes",
     )
     groups = saved(
-        recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "recipe-groups"
+        recipes.groupBy("recipe").agg(F.max(F.struct("doc_id", "row_id")).alias("keep"), F.count("*").alias("group_size")),
+        "recipe-groups",
     )
     return recipes.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id",
+        F.col("keep.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("row_id") == F.col("keep.row_id")).alias("kept"),
+        "text_sha256",
     )
 
 

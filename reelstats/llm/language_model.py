@@ -38,7 +38,7 @@ ROUNDS = 60
 #: Probabilities are told apart by half powers of two when weights are learned, contexts by powers of two.
 FINENESS, WIDEST = 2, 64
 
-_BLOCK_COLUMNS = "block long, deleted boolean, counted long, kept long, doc_ids binary, roles binary, first binary, vocabulary binary, codes binary"
+_BLOCK_COLUMNS = "block long, deleted boolean, counted long, kept long, doc_ids binary, named binary, roles binary, first binary, vocabulary binary, codes binary"
 
 
 def _packed(x: np.ndarray) -> bytes:
@@ -75,7 +75,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 lengths = np.diff(first)
                 row = [
                     number, deleted, int(lengths[role != SCORED].sum()), int(lengths[role == COUNTED].sum()),
-                    batch.column("doc_id").to_numpy().tobytes(), role.astype(np.uint8).tobytes(), _packed(first),
+                    batch.column("doc_id").fill_null(0).to_numpy().tobytes(),
+                    batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False).tobytes(), role.astype(np.uint8).tobytes(), _packed(first),
                     _packed_keys(vocabulary), _packed(codes.astype(np.uint32)),
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], [x.split()[0] for x in _BLOCK_COLUMNS.split(", ")])
@@ -87,6 +88,7 @@ class Block:
 
     def __init__(self, row: dict):
         self.doc_ids = np.frombuffer(row["doc_ids"], np.int64)
+        self.named = np.frombuffer(row["named"], bool)
         self.roles = np.frombuffer(row["roles"], np.uint8)
         self.first = _unpacked(row["first"], np.int64)
         self.words = _unpacked(row["codes"], np.uint32).astype(np.int64)
@@ -223,7 +225,7 @@ def _score(tokens: int, types: int, weights: np.ndarray):
         sums = lambda x: np.add.reduceat(x, own.first[:-1])
         return pa.table(
             {
-                "doc_id": own.doc_ids,
+                "doc_id": pa.array(own.doc_ids, mask=~own.named),
                 "held_out": own.roles == SCORED,
                 "n_tokens": np.diff(own.first),
                 "n_known": sums((word > 0).astype(np.int64)),
@@ -244,12 +246,13 @@ def language_scores(docs: DataFrame) -> DataFrame:
     training), ``train_tokens``, ``base_score`` (add-one word frequencies) and
     ``score`` (the interpolated model); both scores are log10 probabilities of
     the whole text.  A null text is empty and has only its end; a null
-    ``training`` is false.  Without any training text all words are unknown.
+    ``training`` is false.  Rows with equal ids or none are scored and counted one
+    by one.  Without any training text all words are unknown.
     Further columns are ignored; an empty table gives an empty result.
     """
     role = (
         F.when(~F.coalesce("training", F.lit(False)), SCORED)
-        .when(F.pmod(F.xxhash64("doc_id"), F.lit(7)) == 0, DELETED)
+        .when(F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))), F.lit(7)) == 0, DELETED)
         .otherwise(COUNTED)
     )
     texts = docs.select(

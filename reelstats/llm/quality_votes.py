@@ -97,6 +97,17 @@ def quality_scores(docs: DataFrame, voters: Voters) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def without_poor(docs: DataFrame, voters: Voters) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least one half, with all columns; ids play no part."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                yield batch.filter(pa.array(voters.score(appearance(batch.column("text"))) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score, learned from labelled documents outside the held-out third."""
     docs = documents(spark, root)
