@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from reelstats.llm.components import components
 from reelstats.llm.tables import buckets, documents, saved, texts_of
@@ -106,14 +107,14 @@ def _table_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def in_blocks(rows: DataFrame, key: str, block: int = BLOCK) -> DataFrame:
-    """Copy each row to the block pairs of its key: ``pair`` is constant for a key that fits in one block.
+    """Copy each row to the block pairs of its key: ``pair`` is -1 for a key that fits in one block.
 
     Every two rows of a key meet in at least one (``key``, ``pair``).
     """
     large = rows.groupBy(key).count().where(F.col("count") > block)
     large = saved(large.select(F.col(key).alias("large_key"), F.ceil(F.col("count") / block).alias("n")), "large-keys")
     own = F.pmod(F.xxhash64("doc_id"), F.col("n"))
-    pair = F.when(F.col("n").isNull(), F.array(F.lit(0).cast("long"))).otherwise(
+    pair = F.when(F.col("n").isNull(), F.array(F.lit(-1).cast("long"))).otherwise(
         F.transform(
             F.sequence(F.lit(0).cast("long"), F.col("n") - 1),
             lambda other: F.least(own, other) * F.col("n") + F.greatest(own, other),
@@ -122,6 +123,15 @@ def in_blocks(rows: DataFrame, key: str, block: int = BLOCK) -> DataFrame:
     return rows.join(large, rows[key] == large.large_key, "left").select(*rows.columns, F.explode(pair).alias("pair"))
 
 
+def by_block(blocked: DataFrame, key: str, n: int) -> GroupedData:
+    """Group rows from ``in_blocks``: each block pair of a large key is a group, small keys share ``n`` buckets."""
+    large = F.col("pair") >= 0
+    return blocked.groupBy(
+        F.when(large, F.col(key)).alias("large"),
+        F.when(large, F.col("pair")).otherwise(F.pmod(F.xxhash64(key), F.lit(n))).alias("bucket"),
+    )
+
+
 def spanning_links(ids: np.ndarray, neighbours: Neighbours) -> list[tuple[int, int]]:
     """Enough links to connect what ``neighbours`` connects: one for each row that is not the first of its group.
 
@@ -211,20 +221,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = sketches.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     rows = saved(firsts.select("doc_id", "marks").mapInArrow(_table_rows, "key long, doc_id long, marks binary"), "tables")
     n = buckets(rows, 50_000)
-    rough = (
-        in_blocks(rows, "key", 4 * BLOCK)
-        .groupBy(F.pmod(F.xxhash64("key", "pair"), F.lit(n)).alias("bucket"))
-        .applyInArrow(_rough_links, "a long, b long")
-    )
+    rough = by_block(in_blocks(rows, "key", 4 * BLOCK), "key", n).applyInArrow(_rough_links, "a long, b long")
     clusters = components(rough)
     members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     members = saved(texts.join(members, "doc_id"), "cluster-texts")
     n = buckets(members, 2_000)
-    exact = (
-        in_blocks(members, "cluster")
-        .groupBy(F.pmod(F.xxhash64("cluster", "pair"), F.lit(n)).alias("bucket"))
-        .applyInArrow(_exact_links, "a long, b long")
-    )
+    exact = by_block(in_blocks(members, "cluster"), "cluster", n).applyInArrow(_exact_links, "a long, b long")
     groups = components(exact)
     folded = saved(
         sets.join(groups, sets.first_id == groups.node, "left").select(
