@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import ratio, rnd
 from reelstats.operators.common import join_groups
+from reelstats.session import saved
 
 BY = ("channel_id",)
 
@@ -127,3 +128,84 @@ def audience_overlap(circles: DataFrame) -> DataFrame:
     return both.select(
         "channel_a", "channel_b", "shared_authors", "authors_a", "authors_b", (F.col("shared_authors") / union).alias("jaccard")
     )
+
+
+def returning_commenters(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per channel and month, active comment authors and how many were active the month before.
+
+    Authors shrink to the set of months in which they comment on a channel, which
+    the calendar bounds; no month is joined to another one by author.
+    """
+    posted = comments.where(F.col("author").isNotNull() & F.col("published_at").isNotNull())
+    month = F.year("published_at") * 12 + F.month("published_at") - 1
+    active = posted.select("video_id", "author", month.alias("month")).distinct()
+    channels = videos.where(F.col("channel_id").isNotNull()).select("video_id", "channel_id")
+    monthly = (
+        active.join(channels, "video_id")
+        .groupBy("channel_id", "author")
+        .agg(F.collect_set("month").alias("months"))
+        .select("channel_id", "months", F.explode("months").alias("month"))
+        .groupBy("channel_id", "month")
+        .agg(F.count("*").alias("n_authors"), F.count_if(F.array_contains("months", F.col("month") - 1)).alias("n_returning"))
+    )
+    before = Window.partitionBy("channel_id").orderBy("month").rangeBetween(-1, -1)
+    label = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return monthly.select(
+        "channel_id",
+        label.alias("month"),
+        "n_authors",
+        F.coalesce(F.sum("n_authors").over(before), F.lit(0).cast("bigint")).alias("n_before"),
+        "n_returning",
+    )
+
+
+def joined_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` with the smallest node that ``links`` (``a``, ``b``) lead to, itself included, as ``group_id``.
+
+    In each round a node takes the smallest name among its neighbours' and then
+    the name of that node, so long chains shorten by half.  Every round is written:
+    the plan stays short and a lost executor costs one round at most.
+    """
+    both = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    groups = saved(nodes.select("node", F.col("node").alias("group_id")), "groups")
+    while True:
+        near = both.join(groups, both.b == groups.node).groupBy("a").agg(F.min("group_id").alias("near"))
+        taken = groups.join(near, groups.node == near.a, "left").select(
+            "node", F.col("group_id").alias("old"), F.least("group_id", "near").alias("group_id")
+        )
+        taken = saved(taken, "groups")
+        above = taken.select(F.col("node").alias("group_id"), F.col("group_id").alias("above"))
+        moved = saved(taken.join(above, "group_id").select("node", "old", F.col("above").alias("group_id")), "groups")
+        groups = moved.select("node", "group_id")
+        if moved.where("old <> group_id").isEmpty():
+            return groups
+
+
+def audience_communities(circles: DataFrame, one_in: int = 50) -> DataFrame:
+    """Groups of channels joined by common authors, directly or through other channels.
+
+    ``circles`` is the result of ``audience_circles``.  Two channels are linked if
+    they share at least one in ``one_in`` authors of the smaller audience.
+    """
+    shared = F.col("shared_authors") * one_in >= F.least("authors_a", "authors_b")
+    links = saved(audience_overlap(circles).where(shared).select(F.col("channel_a").alias("a"), F.col("channel_b").alias("b")), "audience-links")
+    channels = circles.select(F.explode("channels").alias("node")).distinct()
+    groups = joined_groups(channels, links)
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    # Authors of one circle count once in each community that the circle touches.
+    heard = (
+        circles.select("channels", "n_authors", F.explode("channels").alias("node"))
+        .join(groups, "node")
+        .select("channels", "n_authors", "group_id")
+        .distinct()
+        .groupBy("group_id")
+        .agg(F.sum("n_authors").alias("n_authors"))
+    )
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("n_channels"))
+    return groups.join(sizes, "group_id").join(heard, "group_id").join(degrees, "node", "left").select(
+        F.col("node").alias("channel_id"),
+        F.col("group_id").alias("community_id"),
+        "n_channels",
+        F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"),
+        "n_authors",
+    )

@@ -160,10 +160,10 @@ def unpack_video_pages(video_pages: DataFrame) -> DataFrame:
     return video_pages.select("fetched_at", F.inline("items"))
 
 
-def metadata_history(video_items: DataFrame, upload_pages: DataFrame) -> DataFrame:
+def metadata_history(video_items: DataFrame, upload_pages: DataFrame, editable=EDITABLE_COLUMNS) -> DataFrame:
     """Every version of each uploaded video's editable metadata, oldest first.
 
-    A version is a run of successive fetches that agree on all editable
+    A version is a run of successive fetches that agree on all ``editable``
     columns, null equal to null; a value that comes back later starts another.
     Copies of a fetch follow each other in time order, so they neither start a
     version nor count again, and one shuffle by video id serves every step.
@@ -171,11 +171,11 @@ def metadata_history(video_items: DataFrame, upload_pages: DataFrame) -> DataFra
     listed = listed_video_ids(upload_pages).withColumnRenamed("video_id", "id")
     fetches = flatten_videos(video_items.join(listed, "id", "left_semi"), keep=("fetched_at",))
     by_time = Window.partitionBy("video_id").orderBy("fetched_at")
-    content = F.struct(*EDITABLE_COLUMNS)
+    content = F.struct(*editable)
     marked = fetches.select(
         "video_id",
         "fetched_at",
-        *EDITABLE_COLUMNS,
+        *editable,
         "view_count",
         (~content.eqNullSafe(F.lag(content).over(by_time))).cast("int").alias("_edited"),
         (~F.col("fetched_at").eqNullSafe(F.lag("fetched_at").over(by_time))).cast("int").alias("_fetched"),
@@ -185,7 +185,7 @@ def metadata_history(video_items: DataFrame, upload_pages: DataFrame) -> DataFra
         marked.withColumn("version", F.sum("_edited").over(so_far).cast("int"))
         .groupBy("video_id", "version")
         .agg(
-            *[F.first(c).alias(c) for c in EDITABLE_COLUMNS],
+            *[F.first(c).alias(c) for c in editable],
             F.min("fetched_at").alias("valid_from"),
             F.sum("_fetched").alias("n_fetches"),
             F.min_by("view_count", "fetched_at").alias("first_view_count"),
@@ -196,7 +196,7 @@ def metadata_history(video_items: DataFrame, upload_pages: DataFrame) -> DataFra
     return versions.select(
         "video_id",
         "version",
-        *EDITABLE_COLUMNS,
+        *editable,
         "valid_from",
         next_start.alias("valid_to"),
         "n_fetches",

@@ -152,3 +152,58 @@ def spike_video_traits(videos: DataFrame, spikes: DataFrame) -> DataFrame:
         .where(F.col("trait") != "")
         .select("channel_id", "trait", "value", "n_videos", "n_spike_videos", "spike_rate", "lift")
     )
+
+
+def half_lives(daily: DataFrame, days: int = 365) -> DataFrame:
+    """Per channel, the age at which half of a video's views of its first ``days`` days are in.
+
+    ``daily`` is the result of ``video_daily``.  A video that is still younger only
+    tells that its half-life is its present one or more.  The share of videos whose
+    half-life is still ahead is therefore estimated from those at risk at each age
+    (Kaplan-Meier), and the channel's half-life is where it falls to one half.
+    """
+    last = daily.agg(F.max("date")).first()[0]
+    young = daily.where(F.col("channel_id").isNotNull() & F.col("age_days").between(0, days - 1))
+    video = Window.partitionBy("channel_id", "video_id")
+    so_far = F.sum("views").over(video.orderBy("age_days"))
+    halves = (
+        young.withColumn("half_in", (so_far * 2 >= F.sum("views").over(video)) & (F.sum("views").over(video) > 0))
+        .where("half_in")
+        .groupBy("channel_id", "video_id")
+        .agg(F.min("age_days").alias("age"), F.min(F.date_sub("date", F.col("age_days"))).alias("published"))
+    )
+    complete = F.date_add("published", days - 1) <= F.lit(last)
+    ages = halves.groupBy("channel_id", "age").agg(F.count("*").alias("n"), F.count_if(complete).alias("done"))
+    channel = Window.partitionBy("channel_id")
+    at_risk = ages.withColumn("at_risk", F.sum("n").over(channel.orderBy(F.desc("age"))))
+    ahead = F.product(1 - F.col("done") / F.col("at_risk")).over(channel.orderBy("age"))
+    return (
+        at_risk.withColumn("ahead", ahead)
+        .groupBy("channel_id")
+        .agg(
+            F.sum("n").alias("n_videos"),
+            F.sum("done").alias("n_complete"),
+            F.min(F.when((F.col("done") > 0) & (F.col("ahead") <= 0.5 + 1e-9), F.col("age"))).alias("half_life_days"),
+        )
+    )
+
+
+def views_subtotals(daily: DataFrame, videos: DataFrame) -> DataFrame:
+    """Views and videos by channel, category and month, with every subtotal down to the grand total.
+
+    ``by_channel``, ``by_category`` and ``by_month`` tell a row for one value, which
+    may be unknown (null), from a row that sums over all.  Days are added up per
+    video and month before they are spread over the eight groupings.
+    """
+    categories = videos.select("video_id", "category_id")
+    monthly = daily.groupBy("video_id", "channel_id", F.date_format("date", "yyyy-MM").alias("month")).agg(F.sum("views").alias("views"))
+    keys = ("channel_id", "category_id", "month")
+    return (
+        monthly.join(categories, "video_id", "left")
+        .cube(*keys)
+        .agg(
+            *[(F.grouping(k) == 0).alias(f"by_{k.removesuffix('_id')}") for k in keys],
+            F.sum("views").alias("views"),
+            F.count_distinct("video_id").alias("n_videos"),
+        )
+    )

@@ -45,3 +45,16 @@ def channel_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
     """For each pair of channels with a common audience, how many comment authors they share."""
     d = ChannelData(spark, root)
     return audience.audience_overlap(saved(audience.audience_circles(d.comment_facts, d.video_keys), "audience-circles"))
+
+
+def returning_commenters(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and month, how many comment authors come back from the month before."""
+    d = ChannelData(spark, root)
+    return audience.returning_commenters(d.all_comment_facts, d.video_keys)
+
+
+def audience_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of channels held together by common commenters."""
+    d = ChannelData(spark, root)
+    circles = saved(audience.audience_circles(d.all_comment_facts, d.video_keys), "audience-circles")
+    return audience.audience_communities(circles)

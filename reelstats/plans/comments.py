@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import comment_stats, comment_topics as topics, reports, sentiment
+from reelstats.operators import comment_stats, comment_timing, comment_topics as topics, ingest, reports, sentiment
+from reelstats.operators.comment_search import CommentIndex
 from reelstats.plans.data import ChannelData
-from reelstats.session import saved
+from reelstats.session import saved, scratch_path
 
 
 def score_comment_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -106,3 +107,18 @@ def comment_topics(spark: SparkSession, root: str) -> DataFrame:
     if learned is None:
         return spark.createDataFrame([], topics.SHARE_COLUMNS)
     return topics.topic_shares(words, *learned)
+
+
+def comments_by_title_version(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment and volume of comments under each version of a video's title, to judge whether a new title helped."""
+    d = ChannelData(spark, root)
+    titles = ingest.metadata_history(d.table("video_items"), d.table("upload_pages"), ["title"])
+    titles = saved(titles.select("video_id", "version", "title", "valid_from"), "title-versions")
+    comments = ingest.flat_comments(d.all_thread_pages)
+    return comment_timing.comments_by_version(titles, sentiment.score_sentiment(comments, d.lexicon))
+
+
+def search_comments_ranked(spark: SparkSession, root: str, query: str = "camera light sound") -> DataFrame:
+    """The twenty comments that best match several search words, from a saved index of all comments."""
+    comments = ChannelData(spark, root).comments
+    return CommentIndex.build(comments, scratch_path(spark, "comment-index")).search(query)

@@ -49,6 +49,16 @@ class ChannelData:
         """The flat comments without their texts, which are then never read."""
         return ingest.flat_comments(self.table("thread_pages"), with_text=False)
 
+    @cached_property
+    def all_thread_pages(self) -> DataFrame:
+        """The thread pages of both comment crawls."""
+        return self.table("thread_pages").unionByName(self.table("late_thread_pages"))
+
+    @cached_property
+    def all_comment_facts(self) -> DataFrame:
+        """The flat comments of both crawls without their texts."""
+        return ingest.flat_comments(self.all_thread_pages, with_text=False)
+
     @cached_property
     def video_exports(self) -> DataFrame:
         """The per-video analytics export, typed, every row kept."""

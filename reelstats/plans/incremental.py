@@ -82,3 +82,11 @@ def stream_weekly_views(spark: SparkSession, root: str, max_files: int | None =
     return table.select(
         "channel_id", "week_end", "views", "subscribersGained", "subscribersLost"
     ).where(F.col("channel_id").isNotNull())
+
+
+def comment_bursts(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Bursts of comments on each video, found while thread pages arrive as a stream."""
+    work = scratch_path(spark, "comment-bursts")
+    return jobs.stream_comment_bursts(
+        spark, _landed(root, "thread_pages"), f"{work}/table", f"{work}/checkpoint", max_files
+    )

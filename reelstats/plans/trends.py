@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import trends, video_trends
+from reelstats.operators.level_shifts import level_shifts
 from reelstats.plans.data import ChannelData
 from reelstats.session import saved
 
@@ -91,3 +92,20 @@ def spike_video_traits(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, categories, lengths and publish weekdays over-represented among spike videos."""
     d = ChannelData(spark, root)
     return video_trends.spike_video_traits(d.master, _spikes(d))
+
+
+def video_half_life(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, how many days it takes until half of a video's first-year views are in."""
+    d = ChannelData(spark, root)
+    return video_trends.half_lives(saved(video_trends.video_daily(d.table("video_daily_views"), d.video_keys), "video_daily"))
+
+
+def views_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Views by channel, category and month with every subtotal, ready for drilling down."""
+    d = ChannelData(spark, root)
+    return video_trends.views_subtotals(video_trends.video_daily(d.table("video_daily_views"), d.video_keys), d.video_keys)
+
+
+def view_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Dates at which a channel's daily views change level for good, apart from passing spikes."""
+    return level_shifts(ChannelData(spark, root).daily)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import exports, ingest, trends
+from reelstats.operators import comment_timing, exports, ingest, trends
 from reelstats.session import configure
 from reelstats.sources.schemas import EXPORT_SCHEMAS, LANDED_SCHEMAS
 from reelstats.streaming.store import NewestRows
@@ -146,6 +146,21 @@ def stream_comment_counts(
     return comment_counts(comments.current(), seen.current())
 
 
+def stream_comment_bursts(
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Maintain the bursts of comments on each video from thread pages arriving as a stream.
+
+    No watermark closes a burst: a page can be landed at any time, and its comments
+    may join two bursts or move to another time.  The stream therefore keeps the
+    newest crawl per comment, without texts, and bursts are formed when read.
+    """
+    comments = NewestRows(spark, table_path, ingest.latest_comment_crawls)
+    pages = read_landed_stream(spark, source, "thread_pages", max_files)
+    _run(pages, checkpoint, lambda batch, _: comments.add(ingest.comment_crawls(batch, with_text=False)))
+    return comment_timing.comment_bursts(ingest.comment_table(comments.current()))
+
+
 def stream_weekly_views(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
