@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import ratio, rnd
-from reelstats.operators.common import join_groups
+from reelstats.operators.common import join_groups, top_k
 from reelstats.session import saved
 
 BY = ("channel_id",)
@@ -209,3 +209,43 @@ def audience_communities(circles: DataFrame, one_in: int = 50) -> DataFrame:
         F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"),
         "n_authors",
     )
+
+
+def likely_channels(comments: DataFrame, videos: DataFrame, k: int = 3) -> DataFrame:
+    """For each comment author, ``k`` channels they don't know yet, the likeliest to interest them first.
+
+    A channel is likely if its authors also comment on those the author knows: the
+    score sums the cosine similarity of its audience with each known one's.  What is
+    known decides the answer, so it is worked out once for each set of channels and
+    not for each author.  Where too few channels share authors with the known ones,
+    those with most authors follow, scored by their audience as a negative rank.
+    """
+    heard = comments.where(F.col("author").isNotNull()).select("video_id", "author").distinct()
+    channels = videos.where(F.col("channel_id").isNotNull()).select("video_id", "channel_id")
+    known = heard.join(channels, "video_id").groupBy("author").agg(F.sort_array(F.collect_set("channel_id")).alias("channels"))
+    known = saved(known, "known-channels")
+    circles = saved(known.groupBy("channels").agg(F.count("*").alias("n_authors")), "audience-circles")
+    pairs = audience_overlap(circles)
+    alike = F.col("shared_authors") / F.sqrt(F.col("authors_a") * F.col("authors_b"))
+    both = F.array(F.struct(F.col("channel_a").alias("a"), F.col("channel_b").alias("b")), F.struct(F.col("channel_b").alias("a"), F.col("channel_a").alias("b")))
+    similar = pairs.select(alike.alias("alike"), F.inline(both))
+    near = (
+        circles.select("channels", F.explode("channels").alias("a"))
+        .join(similar, "a")
+        .where(~F.array_contains("channels", F.col("b")))
+        .groupBy("channels", "b")
+        .agg(F.sum("alike").alias("score"))
+    )
+    sizes = circles.select("n_authors", F.explode("channels").alias("b")).groupBy("b").agg(F.sum("n_authors").alias("n"))
+    place = F.row_number().over(Window.orderBy(F.desc("n"), "b"))
+    popular = saved(sizes.select("b", place.alias("place")), "popular-channels")
+    # Among as many popular channels as an author knows and k more, k are new.
+    spare = (
+        circles.select("channels", F.explode(F.sequence(F.lit(1), F.size("channels") + k)).alias("place"))
+        .join(popular, "place")
+        .where(~F.array_contains("channels", F.col("b")))
+        .select("channels", "b", (-F.col("place")).cast("double").alias("score"))
+    )
+    best = near.unionByName(spare).groupBy("channels", "b").agg(F.max("score").alias("score"))
+    best = top_k(best, k, [F.desc("score"), F.col("b")], by=["channels"])
+    return known.join(best, "channels").select("author", "rank", F.col("b").alias("channel_id"), "score")

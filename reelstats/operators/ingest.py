@@ -155,6 +155,18 @@ def video_details(video_items: DataFrame, upload_pages: DataFrame) -> DataFrame:
     return newest_fetches(flatten_videos(uploaded, keep=("fetched_at",)))
 
 
+def video_tags(video_items: DataFrame, upload_pages: DataFrame) -> DataFrame:
+    """The tags as they are and the view count of each uploaded video, from its newest fetch."""
+    listed = listed_video_ids(upload_pages).withColumnRenamed("video_id", "id")
+    fetches = video_items.join(listed, "id", "left_semi").select(
+        F.col("id").alias("video_id"),
+        "fetched_at",
+        F.col("snippet").getField("tags").alias("tags"),
+        whole_number(F.col("statistics").getField("viewCount")).alias("view_count"),
+    )
+    return newest_fetches(fetches)
+
+
 def unpack_video_pages(video_pages: DataFrame) -> DataFrame:
     """Response pages to one row per video resource; pages without items add nothing."""
     return video_pages.select("fetched_at", F.inline("items"))

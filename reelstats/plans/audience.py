@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.operators import audience, rankings
 from reelstats.plans.data import ChannelData
@@ -58,3 +61,11 @@ def audience_communities(spark: SparkSession, root: str) -> DataFrame:
     d = ChannelData(spark, root)
     circles = saved(audience.audience_circles(d.all_comment_facts, d.video_keys), "audience-circles")
     return audience.audience_communities(circles)
+
+
+def channels_to_follow(
+    spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Three channels that each comment author is likely to comment on next, from the comments before ``as_of``."""
+    d = ChannelData(spark, root)
+    return audience.likely_channels(d.all_comment_facts.where(F.col("published_at") < F.lit(as_of)), d.video_keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.operators import comment_stats, comment_timing, comment_topics as topics, ingest, reports, sentiment
 from reelstats.operators.comment_search import CommentIndex
@@ -105,7 +106,7 @@ def comment_topics(spark: SparkSession, root: str) -> DataFrame:
     words = saved(spoken.join(channels, "video_id"), "comment-words")
     learned = topics.learn_topics(words)
     if learned is None:
-        return spark.createDataFrame([], topics.SHARE_COLUMNS)
+        return topics.unsorted(words).withColumn("share_of_discussion", F.lit(1.0))
     return topics.topic_shares(words, *learned)
 
 

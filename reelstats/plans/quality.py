@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reelstats.operators import ingest, master, quality
 from reelstats.operators.master import MASTER_COLUMNS
 from reelstats.plans.data import ChannelData
-from reelstats.session import scratch_path, written
+from reelstats.session import checkpoint_root
+from reelstats.sources.editions import publish
 from reelstats.sources.tables import EXPORT_TABLES
 
 log = logging.getLogger(__name__)
@@ -34,14 +35,15 @@ def explore_exports_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.profile_tables({t: d.table(t) for t in EXPORT_TABLES})
 
 
-def publish_clean_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Save the five cleaned tables in one folder and report rows in and out.
+def publish_clean_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Save the five cleaned tables in place of an earlier run's and report rows in and out.
 
-    Every run writes a folder of its own, so readers of an earlier one are
-    not disturbed.  Logs how often the two video sources disagree.
+    ``folder`` is where readers find them with ``reelstats.sources.published``; by
+    default ``clean-tables`` under the checkpoint root.  Logs how often the two
+    video sources disagree.
     """
     d = ChannelData(spark, root)
-    folder = scratch_path(spark, "clean-tables")
+    folder = folder or f"{checkpoint_root(spark)}/clean-tables"
     tables = {
         "master_video": ("video_exports", d.master.select(*MASTER_COLUMNS)),
         "daily_channel": ("daily_exports", d.daily),
@@ -49,9 +51,8 @@ def publish_clean_tables(spark: SparkSession, root: str) -> DataFrame:
         "traffic_sources_clean": ("source_exports", d.traffic),
         "comments_clean": ("thread_pages", d.comments.select(*ingest.COMMENT_COLUMNS)),
     }
-    report = [
-        (name, d.table(raw).count(), written(table, f"{folder}/{name}").count()) for name, (raw, table) in tables.items()
-    ]
+    clean = publish({name: table for name, (_, table) in tables.items()}, folder)
+    report = [(name, d.table(raw).count(), clean[name].count()) for name, (raw, _) in tables.items()]
     mismatches = master.source_mismatches(d.video_details, d.video_exports)
     kinds = [c for c in mismatches.columns if c.endswith("_mismatches")]
     log.info("source mismatches in %s: %s", folder, mismatches.agg(*[F.sum(c).alias(c) for c in kinds]).first().asDict())

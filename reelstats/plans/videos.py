@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import engagement, master, rankings, reports, sentiment
+from reelstats.operators import engagement, ingest, master, rankings, reports, sentiment, tag_sets
 from reelstats.operators.common import top_k
 from reelstats.operators.master import MASTER_COLUMNS
 from reelstats.plans.data import ChannelData
@@ -179,3 +179,9 @@ def explore_top_videos(spark: SparkSession, root: str) -> DataFrame:
     rows = x.where(F.col("views").isNotNull()).withColumn("like_engagement_pct", pct)
     top = top_k(rows, 10, [F.desc("views"), F.asc("video_id")])
     return top.select("channel_id", "rank", "video_id", "title", "views", "likes", "like_engagement_pct")
+
+
+def tag_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that videos carry together, and the views they go with."""
+    d = ChannelData(spark, root)
+    return tag_sets.tag_combinations(ingest.video_tags(d.table("video_items"), d.table("upload_pages")))

@@ -6,6 +6,8 @@ import os
 from reelstats.operators.rankings import ranked_segments
 from reelstats.operators.video_trends import first_week_by_publish_hour, video_daily
 from reelstats.plans import quality
+from reelstats.session import checkpoint_root
+from reelstats.sources import published
 
 DAY = dt.date(2024, 1, 1)
 
@@ -41,11 +43,7 @@ def test_every_segment_is_ranked(spark):
 
 
 def test_clean_tables_are_saved(spark, data_root):
-    from reelstats.session import checkpoint_root
-
     got = {r.table_name: r for r in quality.publish_clean_tables(spark, os.path.join(data_root, "sf0.001")).collect()}
-    root = checkpoint_root(spark).removeprefix("file:")
-    folder = max((f for f in os.scandir(root) if f.name.startswith("clean-tables-")), key=lambda f: f.stat().st_mtime).path
     assert len(got) == 5
     for name, row in got.items():
-        assert spark.read.parquet(f"{folder}/{name}").count() == row.saved_rows > 0
+        assert published(spark, f"{checkpoint_root(spark)}/clean-tables", name).count() == row.saved_rows > 0
