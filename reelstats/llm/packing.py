@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 
 from reelstats.llm.remember import Remembered
 from reelstats.llm.tables import documents, saved, texts_of
-from reelstats.llm.words import slices
+from reelstats.llm.words import SPAN, slices
 
 VOCABULARY = "word_bpe_49k.json"
 #: Context sizes in tokens, shortest first.
@@ -199,7 +199,8 @@ def packed_sequences(docs: DataFrame, vocabulary: str) -> DataFrame:
         schema = pa.schema([(n, pa.int64()) for n in names] + [("ids", pa.binary())])
         end = END_ID.to_bytes(_ID, "little")
         for whole in batches:
-            for batch in slices(whole):
+            # The words of a slice take about ten times its bytes.
+            for batch in slices(whole, most=SPAN):
                 ids = [memoryview(x + end) for x in encoder.encode(batch.column("text").to_pylist())]
                 new = [Piece(d, 0, x, len(x) // _ID) for d, x in zip(batch.column("doc_id").to_pylist(), ids)]
                 sequences, left = fill(left + new)

@@ -19,7 +19,6 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -178,12 +177,15 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with the secrets in ``text`` masked and every row and other column kept."""
+    place = docs.columns.index("text")
 
-    @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        return pd.Series([masked(t) for t in texts], dtype=object)
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                texts = [masked(t) for t in batch.column(place).to_pylist()]
+                yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
 
-    return docs.withColumn("text", mask("text"))
+    return docs.mapInArrow(mask, docs.schema)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
