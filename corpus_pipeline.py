@@ -27,11 +27,16 @@ KEY = "row_id"
 
 
 def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows of ``docs`` that ``decide`` keeps, told apart by their keys."""
+    """The rows of ``docs`` that ``decide`` keeps, told apart by their keys.
+
+    The keys to drop are written first: Spark then knows their size, and while they
+    are few it reads the texts where they lie instead of shuffling them.
+    """
     if KEY not in docs.columns:
         docs = saved(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
     decided = decide(docs.select(F.col(KEY).alias("doc_id"), "text"))
-    return docs.join(decided.where("kept").select(F.col("doc_id").alias(KEY)), KEY, "left_semi").select(docs.columns)
+    dropped = saved(decided.where("NOT kept").select(F.col("doc_id").alias(KEY)), "dropped")
+    return docs.join(dropped, KEY, "left_anti").select(docs.columns)
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +57,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; every document stays."""
-    return without_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    clean = without_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
