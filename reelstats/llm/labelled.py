@@ -18,6 +18,7 @@ def labelled_sample(spark: SparkSession, root: str, docs: DataFrame, label: str,
     """``doc_id``, ``text`` and ``label`` of at most ``most`` labelled rows of ``docs``, drawn by a hash of the id.
 
     The drawn ids are at most ``most`` rows, so they are broadcast: texts are read where they lie.
+    Of rows that share an id, in either table, one is learned from: the first text in order.
     """
     drawn = (
         read_table(spark, root, "labels")
@@ -26,4 +27,5 @@ def labelled_sample(spark: SparkSession, root: str, docs: DataFrame, label: str,
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most)
     )
-    return texts_of(docs).join(F.broadcast(drawn), "doc_id")
+    found = texts_of(docs).join(F.broadcast(drawn), "doc_id")
+    return found.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label"))

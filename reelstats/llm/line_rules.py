@@ -119,11 +119,37 @@ def single_lines(features: np.ndarray, poor: np.ndarray) -> np.ndarray:
     return weights
 
 
+def expected_labels(
+    scores: np.ndarray, text: np.ndarray, place: np.ndarray, steps: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of every line to be boilerplate, and the expected number of each pair of neighbouring labels.
+
+    A line is given by its score, its text and its place in it.  A forward and a
+    backward pass run over all texts at once, so these should be of similar length.
+    """
+    n, longest = int(text.max()) + 1, int(place.max()) + 1
+    there = np.zeros((longest, n), bool)
+    there[place, text] = True
+    own = np.zeros((longest, n, 2))
+    own[place, text, 1] = scores
+    ahead, behind = np.zeros((longest, n, 2)), np.zeros((longest, n, 2))
+    ahead[0] = own[0]
+    for t in range(1, longest):
+        ahead[t] = np.logaddexp(*(ahead[t - 1, :, a, None] + steps[a] for a in (0, 1))) + own[t]
+    for t in range(longest - 2, -1, -1):
+        after = np.logaddexp(*((own[t + 1, :, b] + behind[t + 1, :, b])[:, None] + steps[:, b] for b in (0, 1)))
+        behind[t] = np.where(there[t + 1, :, None], after, 0)
+    total = np.logaddexp.reduce(ahead + behind, axis=2)
+    pairs = np.exp(ahead[:-1, :, :, None] + steps + (own + behind)[1:, :, None, :] - total[:-1, :, None, None])
+    return np.exp(ahead[..., 1] + behind[..., 1] - total)[place, text], pairs[there[1:]].sum(0)
+
+
 def fit_chain(features: np.ndarray, lengths: np.ndarray, poor: np.ndarray) -> Chain:
     """Fit the field to texts given by their numbers of lines; ``poor`` marks lines of poor texts.
 
-    Climbs the likelihood of the labels given the lines, with the marginals from
-    a forward and a backward pass over all texts at once.
+    Climbs the likelihood of the labels given the lines.  Texts are taken together
+    with others of up to twice their length, so one very long text costs no more
+    memory than its own lines.
     """
     steps = np.zeros((2, 2))
     if not len(features) or poor.all() or not poor.any():
@@ -132,29 +158,19 @@ def fit_chain(features: np.ndarray, lengths: np.ndarray, poor: np.ndarray) -> Ch
     truth = (poor & (features @ weights > 0)).astype(int)
     text = np.repeat(np.arange(len(lengths)), lengths)
     place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    n, longest = len(lengths), int(lengths.max())
-    there = np.zeros((longest, n), bool)
-    there[place, text] = True
-    known = np.zeros((longest, n), int)
-    known[place, text] = truth
-    both = there[1:] & there[:-1]
-    seen = np.array([[((known[:-1] == a) & (known[1:] == b) & both).sum() for b in (0, 1)] for a in (0, 1)])
+    next_to = place[1:] > 0
+    seen = np.bincount(2 * truth[:-1][next_to] + truth[1:][next_to], minlength=4).reshape(2, 2)
+    sizes = np.frexp(lengths)[1][text]
+    alike = [np.flatnonzero(sizes == size) for size in np.unique(sizes)]
+    groups = [(lines, np.unique(text[lines], return_inverse=True)[1]) for lines in alike]
     speed_w, speed_s = np.zeros_like(weights), np.zeros_like(steps)
     for _ in range(STEPS):
-        own = np.zeros((longest, n, 2))
-        own[place, text, 1] = features @ weights
-        ahead, behind = np.zeros((longest, n, 2)), np.zeros((longest, n, 2))
-        ahead[0] = own[0]
-        for t in range(1, longest):
-            ahead[t] = np.logaddexp(*(ahead[t - 1, :, a, None] + steps[a] for a in (0, 1))) + own[t]
-        for t in range(longest - 2, -1, -1):
-            after = np.logaddexp(*((own[t + 1, :, b] + behind[t + 1, :, b])[:, None] + steps[:, b] for b in (0, 1)))
-            behind[t] = np.where(there[t + 1, :, None], after, 0)
-        total = np.logaddexp.reduce(ahead + behind, axis=2)
-        marginal = np.exp(ahead[..., 1] + behind[..., 1] - total)[place, text]
-        pairs = np.exp(ahead[:-1, :, :, None] + steps + (own + behind)[1:, :, None, :] - total[:-1, :, None, None])
+        scores, marginal, pairs = features @ weights, np.zeros(len(text)), np.zeros((2, 2))
+        for lines, owner in groups:
+            marginal[lines], more = expected_labels(scores[lines], owner, place[lines], steps)
+            pairs += more
         speed_w = 0.9 * speed_w + features.T @ (truth - marginal) / len(text) - SHRINK * weights
-        speed_s = 0.9 * speed_s + (seen - (pairs * both[..., None, None]).sum((0, 1))) / len(text) - SHRINK * steps
+        speed_s = 0.9 * speed_s + (seen - pairs) / len(text) - SHRINK * steps
         weights, steps = weights + RATE * speed_w, steps + RATE * speed_s
     return Chain(weights, steps)
 

@@ -9,13 +9,15 @@ around the candidate then shows how many bytes the candidate adds.  An identifie
 made of words that the code uses adds some; a random key adds nearly all of its
 length, and is reported as ``novel``.  Of other copies of the candidate only plain
 words prime the compressor, so a key that stands there twice is as novel as one that
-stands alone.
+stands alone.  A value with other marks in it, assigned to a telling name, is a
+candidate from eight characters on, with or without digits.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,6 +36,17 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 LEAST_VALUE, LEAST_ACCESS = 8, 16
+#: The rest of a value: up to its closing quote on the same line, or else to white space or a quote.
+_QUOTED = {q: re.compile(rf"[^{q}\n]*(?={q}(?!\w))") for q in "\"'"}
+_UNQUOTED = re.compile(r"""[^\s"']*""")
+#: Where an assigned value begins that the form above leaves out, as other marks stand in it.
+_MARKED = re.compile(
+    r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*(["']?)(?=[!-~]{8})([A-Za-z0-9+/_.=-]{0,7}[^\sA-Za-z0-9+/_.=-])""",
+    re.ASCII | re.IGNORECASE,
+)
+#: Values that stand for something kept elsewhere: templates anywhere; calls, variables, links and further fields outside quotes.
+_TEMPLATE = re.compile(r"[$%#]?[{(<\[]|%[A-Za-z_]|\*+")
+_REFERENCE = re.compile(r"""[\w.:>-]*[(\[{<,;|&]|\$\w+(?:->|::|\W*$)""", re.ASCII)
 #: Words that an assigned secret's name contains, and further ones that make a place sensitive.
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 CONTEXTS = (*NAMES, "credential", "bearer", "authorization", "private_key", "private key", "signature", "pwd", "passphrase")
@@ -65,12 +78,13 @@ MASK = "[secret]"
 
 
 class Span(NamedTuple):
-    """Where a secret stands, in characters; ``value`` is where the part to hide begins."""
+    """Where a secret stands, in characters; ``value`` and ``close`` are where the part to hide begins and ends."""
 
     start: int
     rank: int
     end: int
     value: int
+    close: int
 
     def __str__(self) -> str:
         return f"{KINDS[self.rank]}:{self.start}:{self.end}"
@@ -86,6 +100,10 @@ def added_bytes(candidate: str, around: str) -> int:
     return sum(len(compressor.compress(piece)) for piece in pieces) - len(pieces) * len(compressor.compress(b""))
 
 
+def _is_novel(text: str, start: int, end: int) -> bool:
+    return added_bytes(text[start:end], _around(text, start, end)) >= NOVELTY * (end - start)
+
+
 def _candidates(text: str) -> list[re.Match]:
     """Long strings near a telling word, and those joined to them."""
     strings = list(_STRING.finditer(text))
@@ -110,28 +128,74 @@ def _around(text: str, start: int, end: int) -> str:
     return before[-AROUND:] + after[:AROUND]
 
 
+def _value_end(text: str, start: int, at: int) -> int:
+    """Where the value that begins at ``start`` and reaches ``at`` at least really ends."""
+    quoted = _QUOTED.get(text[start - 1 : start])
+    return ((quoted and quoted.match(text, at)) or _UNQUOTED.match(text, at)).end()
+
+
+def _marked_values(text: str) -> Iterator[tuple[int, int]]:
+    """Values with other marks in them that are assigned to a telling name."""
+    for m in _MARKED.finditer(text):
+        start = m.start(2)
+        end = _value_end(text, start, start)
+        value = text[start:end]
+        if not m[1]:
+            value = value.rstrip(".,;:!?)")
+        letters = re.search("[A-Za-z]", value)
+        if len(value) < LEAST_VALUE or not letters or _TEMPLATE.match(value) or not m[1] and _REFERENCE.match(value):
+            continue
+        # Several words in quotes are a sentence rather than a secret.
+        if " " not in value:
+            yield start, start + len(value)
+
+
+class _Known:
+    """Spans of one kind, which never overlap, to be asked for by place."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts, self.ends = [s.start for s in spans], [s.end for s in spans]
+
+    def touches(self, start: int, end: int) -> bool:
+        """Whether a span overlaps the stretch."""
+        k = bisect_left(self.starts, end) - 1
+        return k >= 0 and self.ends[k] > start
+
+    def covers(self, start: int, end: int) -> bool:
+        """Whether one span holds the whole stretch."""
+        k = bisect_left(self.starts, start + 1) - 1
+        return k >= 0 and self.ends[k] >= end
+
+
 def find_secrets(text: str) -> list[Span]:
     """All secrets of a text, by start and then by kind."""
     lower = text.lower()
-    found = []
+    assigned = []
     if any(name in lower for name in NAMES):
-        found += [
-            Span(m.start(), 0, m.end(), m.start(2)) for m in _ASSIGN.finditer(text) if len(m[2]) >= LEAST_VALUE
+        assigned = [
+            Span(m.start(), 0, m.end(), m.start(2), _value_end(text, m.start(2), m.end()))
+            for m in _ASSIGN.finditer(text)
+            if len(m[2]) >= LEAST_VALUE
         ]
-    found += [Span(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(text) if len(m[0]) >= LEAST_ACCESS]
-    found += [Span(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
+    access = [Span(m.start(), 1, m.end(), *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= LEAST_ACCESS]
+    hexes = [Span(m.start(), 2, m.end(), *m.span()) for m in _HEX.finditer(text)]
+    found = assigned + access + hexes
     if any(word in lower for word in CONTEXTS):
-        known = [(s.start, s.end, s.rank) for s in found]
+        values, forms = _Known(assigned), [_Known(access), _Known(hexes)]
+        marked = [Span(a, 3, b, a, b) for a, b in _marked_values(text) if _is_novel(text, a, b)]
+        found += marked
+        valued = _Known(marked)
         for m in _candidates(text):
             start, end = m.span()
             mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
             # A string that an assignment overlaps is its name or value; other forms may cover only a part of it.
-            if not mixed or any(a < end and start < b and (rank == 0 or a <= start and end <= b) for a, b, rank in known):
+            if not mixed or values.touches(start, end) or any(k.covers(start, end) for k in (*forms, valued)):
                 continue
-            if added_bytes(m[0], _around(text, start, end)) >= NOVELTY * len(m[0]):
-                found.append(Span(start, 3, end, start))
+            if _is_novel(text, start, end):
+                found.append(Span(start, 3, end, start, end))
                 if short := _SHORT_PART.match(text, end):
-                    found.append(Span(short.start(short.lastindex), 3, short.end(), short.start(short.lastindex)))
+                    a, b = short.span(short.lastindex)
+                    found.append(Span(a, 3, b, a, b))
     return sorted(found)
 
 
@@ -140,7 +204,7 @@ def masked(text: str | None) -> str | None:
     if text is None:
         return None
     parts, at = [], 0
-    for start, end in sorted((s.value, s.end) for s in find_secrets(text)):
+    for start, end in sorted((s.value, s.close) for s in find_secrets(text)):
         if start >= at:
             parts += [text[at:start], MASK]
         at = max(at, end)

@@ -7,7 +7,8 @@ The result is the expected grade.
 
 Features are the words of a text and the beginnings of longer words, which stand
 for all forms and compounds of a stem.  Only those that set toxic and harmless
-texts apart in the labelled sample get a weight.  Labels say toxic or not; a toxic
+texts apart in the labelled sample get a weight, rare ones too; Spark counts them, so
+that only they reach the fit.  Labels say toxic or not; a toxic
 text's grade follows from how many different toxic features it has, in thirds of
 the toxic texts of the sample.
 """
@@ -20,16 +21,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.llm.labelled import labelled_sample
-from reelstats.llm.tables import documents, texts_of
+from reelstats.llm.tables import documents, saved, texts_of
 from reelstats.llm.words import MARKS, buffer_of, hashes, slices, spans
 
 #: Labelled documents learned from at most.
 MOST = 6000
 GRADES = 4
-#: Standard errors by which a feature must be more frequent in toxic texts, and the number and share of toxic texts it must be in.
-APART, LEAST, LEAST_SHARE = 6.0, 5, 0.03
+#: Standard errors by which a feature must be more frequent in toxic texts, and the number of toxic texts it must be in.
+APART, LEAST = 6.0, 5
 #: Bytes of a word's beginning that count as a feature of their own.
 BEGINNINGS = (5, 6, 7, 8)
 STEPS, RATE, SHRINK = 800, 0.05, 1e-5
@@ -67,36 +69,43 @@ class Scale(NamedTuple):
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - pushes[:, None], -50, 50)))
 
 
-def grades(sets: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features that set toxic texts apart, and a grade for every text."""
-    words, at = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    seen = [np.bincount(at[toxic[owner] == kind], minlength=len(words)) for kind in (False, True)]
-    n = [max(1, int((toxic == kind).sum())) for kind in (False, True)]
-    share = (seen[0] + seen[1]) / sum(n)
-    gap = (seen[1] / n[1] - seen[0] / n[0]) / np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n[0] + 1 / n[1]))
-    telling = (gap >= APART) & (seen[1] >= max(LEAST, LEAST_SHARE * n[1]))
-    found = np.bincount(owner[telling[at]], minlength=len(sets))
-    thirds = np.quantile(found[toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
-    return words[telling], np.where(toxic, np.searchsorted(thirds, found) + 1, 0)
+def telling_features(sets: DataFrame) -> DataFrame:
+    """Of the features in ``sets`` (``toxic``, ``words``), those that set toxic texts apart, as ``word``."""
+    n = sets.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("harmless")).first()
+    toxic, harmless = max(1, n.toxic), max(1, n.harmless)
+    counts = (
+        sets.select("toxic", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("h"))
+    )
+    share = (F.col("t") + F.col("h")) / F.lit(toxic + harmless)
+    error = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-9)) * (1 / toxic + 1 / harmless))
+    apart = F.col("t") / F.lit(toxic) - F.col("h") / F.lit(harmless) >= APART * error
+    return counts.where(apart & (F.col("t") >= LEAST)).select("word")
 
 
 def fit_scale(sets: list[np.ndarray], toxic: np.ndarray) -> Scale:
-    """Climb the likelihood of the grades; without both kinds of text everything is harmless."""
+    """Climb the likelihood of the grades, given each text's telling features.
+
+    Without both kinds of text everything is harmless.
+    """
     if not toxic.any() or toxic.all():
         return Scale(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES - 1, 50.0))
-    words, grade = grades(sets, toxic)
-    has = np.array([np.isin(words, s, assume_unique=True) for s in sets], float)
+    words, at = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True)
+    found = np.array([len(s) for s in sets])
+    owner, rows = np.repeat(np.arange(len(sets)), found), np.arange(len(sets))
+    thirds = np.quantile(found[toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
+    grade = np.where(toxic, np.searchsorted(thirds, found) + 1, 0)
     values = np.concatenate([np.zeros(len(words)), [2.0], np.zeros(GRADES - 2)])
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
         weights, first, gaps = values[: len(words)], values[len(words)], values[len(words) + 1 :]
         # Gaps between thresholds are powers of e, so the thresholds stay in order.
         thresholds = first + np.concatenate(([0], np.cumsum(np.exp(gaps))))
-        over = 1 / (1 + np.exp(np.clip(thresholds - (has @ weights)[:, None], -50, 50)))
-        edge = np.column_stack([np.ones(len(has)), over, np.zeros(len(has))])
+        pushes = np.bincount(owner, weights[at], len(sets))
+        over = 1 / (1 + np.exp(np.clip(thresholds - pushes[:, None], -50, 50)))
+        edge = np.column_stack([np.ones(len(sets)), over, np.zeros(len(sets))])
         slope = edge * (1 - edge)
-        rows = np.arange(len(has))
         chance = np.maximum(edge[rows, grade] - edge[rows, grade + 1], 1e-9)
         push = (slope[rows, grade] - slope[rows, grade + 1]) / chance
         # A threshold pulls down the grade above it and lifts the one below.
@@ -105,7 +114,8 @@ def fit_scale(sets: list[np.ndarray], toxic: np.ndarray) -> Scale:
         pull[rows, grade + 1] += slope[rows, grade + 1] / chance
         pull = pull[:, 1:GRADES].mean(0)
         later = np.cumsum(pull[::-1])[::-1]
-        climb = np.concatenate([has.T @ push / len(has) - SHRINK * weights, [later[0]], later[1:] * np.exp(gaps)])
+        lift = np.bincount(at, push[owner], len(words)) / len(sets) - SHRINK * weights
+        climb = np.concatenate([lift, [later[0]], later[1:] * np.exp(gaps)])
         mean, spread = 0.9 * mean + 0.1 * climb, 0.99 * spread + 0.01 * climb**2
         values = values + RATE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         values[len(words) + 1 :] = np.clip(values[len(words) + 1 :], -5, 5)
@@ -118,14 +128,27 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             features, owner = word_features(batch.column("text"))
             order = np.argsort(owner, kind="stable")
             parts = np.split(features[order], np.searchsorted(owner[order], np.arange(1, batch.num_rows)))
-            rows = pa.array([np.unique(x).tobytes() for x in parts], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("label"), rows], ["label", "words"])
+            rows = pa.array([np.unique(x).view(np.int64) for x in parts], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), rows], ["toxic", "words"])
 
 
 def learn_scale(sample: DataFrame) -> Scale:
-    """Fit the scale to a bounded labelled sample (``text``, ``label``: 1 for toxic)."""
-    rows = sample.select("label", "text").mapInArrow(_set_rows, "label int, words binary").collect()
-    return fit_scale([np.frombuffer(r.words, np.uint64) for r in rows], np.array([r.label == 1 for r in rows], bool))
+    """Fit the scale to a bounded labelled sample (``text``, ``label``: 1 for toxic).
+
+    What is collected are the telling features and, for each text, those it has: their
+    number follows from the size of the sample, not from the length of its texts.
+    """
+    toxic = F.coalesce(F.col("label") == 1, F.lit(False)).alias("toxic")
+    sets = saved(sample.select(toxic, "text").mapInArrow(_set_rows, "toxic boolean, words array<long>"), "word-sets")
+    telling = np.sort(np.array([r.word for r in telling_features(sets).collect()], np.int64))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.intersect1d(x.values.to_numpy(), telling, assume_unique=True) for x in batch.column("words")]
+            yield batch.set_column(1, "words", pa.array(rows, pa.list_(pa.int64())))
+
+    rows = sets.mapInArrow(keep, sets.schema).collect()
+    return fit_scale([np.array(r.words, np.int64).view(np.uint64) for r in rows], np.array([r.toxic for r in rows], bool))
 
 
 def severity_grades(docs: DataFrame, scale: Scale) -> DataFrame:
