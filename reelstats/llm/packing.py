@@ -143,16 +143,16 @@ class WordIds:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.ids_of = Remembered(self._encode_words)
-        self.part_ids = Remembered(self._encode_parts)
         size = self.tokenizer.get_vocab_size()
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith(WORD_END) for i in range(size)])
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode a word without the common marks behind it, which are tokens of their own after a letter."""
+        """Encode words; common marks behind a letter are tokens of their own, so both parts are remembered words too."""
         stems = [w.rstrip(MARKS) for w in words]
         stems = [s if s and s[-1].isalpha() and s[-1] < "\u0130" else w for s, w in zip(stems, words)]
-        marks = self.part_ids([w[len(s) :] for s, w in zip(stems, words)])
-        return [a + b for a, b in zip(self.part_ids(stems), marks)]
+        parts = iter(self.ids_of([p for s, w in zip(stems, words) if s != w for p in (s, w[len(s) :])]))
+        whole = iter(self._encode_parts([w for s, w in zip(stems, words) if s == w]))
+        return [next(whole) if s == w else next(parts) + next(parts) for s, w in zip(stems, words)]
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         """Encode words of letters all at once, as each has one last token, and others one by one."""

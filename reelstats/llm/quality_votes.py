@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelstats.llm.labelled import held_out, labelled_sample
 from reelstats.llm.shapes import class_runs, echoes
 from reelstats.llm.tables import documents, texts_of
-from reelstats.llm.words import buffer_of, slices
+from reelstats.llm.words import SPAN, buffer_of, slices
 
 #: Labelled documents that vote at most, latent dimensions, voters for each document.
 MOST, DIMENSIONS, VOTERS = 4000, 48, 15
@@ -89,7 +89,7 @@ def quality_scores(docs: DataFrame, voters: Voters) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, most=SPAN):
                 scores = np.clip(voters.score(appearance(batch.column("text"))), 0, 1)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
@@ -102,7 +102,7 @@ def without_poor(docs: DataFrame, voters: Voters) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, most=SPAN):
                 yield batch.filter(pa.array(voters.score(appearance(batch.column("text"))) >= 0.5))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+#: New words worked out together; bounds what a tokenizer holds for them meanwhile.
+AT_ONCE = 4096
+
 
 class Remembered:
     """Values of ``compute`` for words, which takes a list of distinct new words.
@@ -24,7 +27,9 @@ class Remembered:
         missing = {w for w, value in zip(words, found) if value is None}
         values = {w: self.old[w] for w in missing if w in self.old}
         new = [w for w in missing if w not in values]
-        values.update(zip(new, self.compute(new)))
+        for k in range(0, len(new), AT_ONCE):
+            some = new[k : k + AT_ONCE]
+            values.update(zip(some, self.compute(some)))
         if len(self.young) > self.most:
             self.young, self.old = {}, self.young
         self.young.update((w, value) for w, value in values.items() if len(w) <= self.longest)
