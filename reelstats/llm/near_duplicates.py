@@ -36,7 +36,7 @@ from pyspark.sql.group import GroupedData
 
 from reelstats.llm.components import components
 from reelstats.llm.tables import buckets, documents, saved, texts_of
-from reelstats.llm.words import mix, slices, windows, word_hashes
+from reelstats.llm.words import SPAN, mix, slices, windows, word_hashes
 
 SHINGLE = 5
 #: Linked: PERCENT * union <= 100 * intersection.
@@ -70,7 +70,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in slices(whole):
+        for batch in slices(whole, most=SPAN):
             sets = shingle_sets(batch.column("text"))
             sizes = np.array([len(s) for s in sets], np.int64)
             marks = np.zeros((len(sets), HASHES), np.uint64)

@@ -207,6 +207,8 @@ def packed_sequences(docs: DataFrame, vocabulary: str) -> DataFrame:
                 rows = list(_rows(sequences, number))
                 number += len(sequences)
                 yield pa.RecordBatch.from_pydict(_table(rows, names) | {"ids": [None] * len(rows)}, schema)
+        # The worker may go on to other work.
+        encoder.ids_of.forget()
         rows = [(p.doc_id, p.start, p.length, None, p.doc_tokens, None, None, None, None, bytes(p.ids)) for p in left]
         yield pa.RecordBatch.from_pydict(_table(rows, [*names, "ids"]), schema)
 

@@ -20,6 +20,10 @@ class Remembered:
         self.young: dict = {}
         self.old: dict = {}
 
+    def forget(self) -> None:
+        """Give the memory back."""
+        self.young, self.old = {}, {}
+
     def __call__(self, words: list[str]) -> list:
         found = list(map(self.young.get, words))
         if None not in found:
