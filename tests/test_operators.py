@@ -178,6 +178,19 @@ def test_comments_by_video_orders_and_keeps_empty_lists(spark):
     assert "v9" not in got
 
 
+def test_long_comment_lists_are_built_once_and_in_order(spark):
+    # A viral video's list fills much of a task's memory: no step may follow that copies it.
+    cs = spark.range(3000).selectExpr(
+        "'v1' AS video_id", "format_string('c%04d', id) AS comment_id", "string(null) AS parent_id", "'x' AS author", "'t' AS text",
+        "id AS like_count", "if(id % 7 = 0, null, timestamp_seconds(id * 37 % 500)) AS published_at",
+    )
+    made = ingest.comments_by_video(spark.createDataFrame([("v1",)], "video_id string"), cs)
+    assert made._jdf.queryExecution().optimizedPlan().nodeName() == "Aggregate"
+    row = made.first()
+    times = [(c.published_at is None, c.published_at or dt.datetime.min, c.comment_id) for c in row.comments]
+    assert row.n_comments == len(set(times)) == 3000 and times == sorted(times)
+
+
 def test_non_negative_counts_nulls_and_unique_trims_ids(spark):
     df = spark.createDataFrame(
         [("c1", "a", 1), ("c1", " a\t", -1), ("c1", "b", None), ("c2", "x", 3)],
