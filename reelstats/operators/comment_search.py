@@ -1,9 +1,10 @@
 """A saved word index of comments, and ranked answers from it.
 
-The index is a table with a row per word and comment, sorted by word, so a search
-reads only the row groups that can hold its words.  Words and comments are dealt by
-range together: a word in very many comments fills several files instead of one.
-Beside it lie the comments themselves and the totals that ranking needs.
+The index is a table with a row per word and comment.  Each of its files covers some
+of the comments and is sorted by word, so a search reads only the pages that can hold
+its words, and building it never sends words from task to task.  Rows name a comment
+by a number, which takes less room than its id.  Beside the index lie the comments
+themselves and the totals that ranking needs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,20 @@ def words_of(text) -> F.Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
+def counted_words(comments: DataFrame) -> DataFrame:
+    """A row per comment (``number``, ``text``) and distinct word: how often it occurs (``times``) among ``length`` words.
+
+    A comment's words are sorted and its runs of equal words measured where the comment lies.
+    """
+    split = comments.select("number", F.sort_array(words_of("text")).alias("words")).where(F.size("words") > 0)
+    is_start = lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1))
+    runs = split.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("words") - 1), is_start))
+    run = lambda start, k: F.struct(
+        F.get("words", start).alias("word"), (F.coalesce(F.get("starts", k + 1), F.size("words")) - start).alias("times")
+    )
+    return runs.select("number", F.size("words").alias("length"), F.inline(F.transform("starts", run)))
+
+
 class CommentIndex:
     """An index under ``path``; ``build`` writes it, any session that sees the folder can search it."""
 
@@ -37,14 +52,11 @@ class CommentIndex:
     def build(cls, comments: DataFrame, path: str) -> CommentIndex:
         """Index the comments that have a word (``comment_id``, ``video_id``, ``text``) in a new folder."""
         index = cls(comments.sparkSession, path)
-        texts = written(comments.select("comment_id", "video_id", "text"), f"{index.path}/comments")
-        split = texts.select("comment_id", words_of("text").alias("words")).where(F.size("words") > 0)
-        sizes = split.agg(F.count("*").alias("comments"), F.avg(F.size("words")).alias("mean_length"))
-        written(sizes, f"{index.path}/totals")
-        rows = split.select("comment_id", F.size("words").alias("length"), F.explode("words").alias("word"))
-        postings = rows.groupBy("word", "comment_id", "length").agg(F.count("*").alias("times"))
-        dealt = postings.repartitionByRange("word", "comment_id").sortWithinPartitions("word", "comment_id")
-        written(dealt, f"{index.path}/postings")
+        numbered = comments.select(F.monotonically_increasing_id().alias("number"), "comment_id", "video_id", "text")
+        texts = written(numbered, f"{index.path}/comments")
+        written(counted_words(texts).sortWithinPartitions("word", "number"), f"{index.path}/postings")
+        lengths = texts.select(F.size(words_of("text")).alias("length")).where("length > 0")
+        written(lengths.agg(F.count("*").alias("comments"), F.avg("length").alias("mean_length")), f"{index.path}/totals")
         return index
 
     def _table(self, name: str) -> DataFrame:
@@ -68,7 +80,11 @@ class CommentIndex:
         # One column per word, so that the sum always runs in the same order.
         parts = [F.coalesce(F.max(F.when(F.col("word") == w, gain)), F.lit(0.0)) for w in sorted(holders)]
         score = rnd(reduce(lambda a, b: a + b, parts, F.lit(0.0)), 6)
-        best = hits.groupBy("comment_id").agg(score.alias("score")).orderBy(F.desc("score"), "comment_id").limit(k)
-        order = Window.orderBy(F.desc("score"), "comment_id")
-        ranked = best.withColumn("rank", F.row_number().over(order))
-        return self._table("comments").join(F.broadcast(ranked), "comment_id").select("rank", "comment_id", "video_id", "score", "text")
+        scores = hits.groupBy("number").agg(score.alias("score"))
+        # Comments that tie with the last place are compared by id.
+        least = scores.orderBy(F.desc("score")).limit(k).agg(F.min("score")).first()[0]
+        comments = self._table("comments")
+        tied = comments.select("number", "comment_id").join(scores.where(F.col("score") >= F.lit(least)), "number")
+        best = tied.orderBy(F.desc("score"), "comment_id").limit(k)
+        ranked = best.select("number", "score", F.row_number().over(Window.orderBy(F.desc("score"), "comment_id")).alias("rank"))
+        return comments.join(F.broadcast(ranked), "number").select("rank", "comment_id", "video_id", "score", "text")

@@ -109,6 +109,18 @@ def test_search_ranks_like_scores_of_all_comments(spark, query):
     assert [r.score for r in got] == pytest.approx([-s for s, _ in want], abs=2e-6)
 
 
+def test_words_are_indexed_where_their_comments_lie(spark):
+    comments = spark.range(0, 400, 1, 4).selectExpr("string(id) AS comment_id", "'v' AS video_id", "concat('b a B ', id % 9, ' a b') AS text")
+    index = CommentIndex.build(comments, scratch_path(spark, "index"))
+    rows = spark.read.parquet(f"{index.path}/postings").selectExpr("*", "input_file_name() AS file").collect()
+    files = defaultdict(set)
+    for r in rows:
+        files[r.number].add(r.file)
+    assert len(files) == 400 and all(len(f) == 1 for f in files.values())
+    assert {(r.word, r.times, r.length) for r in rows} == {("a", 2, 6), ("b", 3, 6)} | {(str(d), 1, 6) for d in range(9)}
+    assert [r.comment_id for r in sorted(index.search("a").collect())] == sorted(map(str, range(400)))[:20]
+
+
 def test_title_versions_cover_all_comments(spark, data_root):
     root = f"{data_root}/odd"
     rows = plans.comments_by_title_version(spark, root).collect()
