@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from reelstats.operators import audience, comment_topics, tag_sets
@@ -74,6 +75,19 @@ def test_recommended_channels_are_new_and_alike(spark):
         assert sorted((s for _, s in found), reverse=True) == [s for _, s in found]
 
 
+def test_comments_side_by_side_get_the_topics_they_get_alone():
+    rng = np.random.default_rng(4)
+    sizes = rng.integers(1, 30, 200)
+    seen, times = rng.gamma(0.3, 1, (sizes.sum(), 5)), rng.integers(1, 4, sizes.sum()).astype(float)
+    prior = np.full(5, 0.2)
+    together = comment_topics._mixes(sizes, seen, times, prior)
+    ends = np.cumsum(sizes)
+    for k, (start, end) in enumerate(zip(ends - sizes, ends)):
+        alone = comment_topics._mixes(sizes[k : k + 1], seen[start:end], times[start:end], prior)[0]
+        assert together[k] == pytest.approx(alone, abs=0.05)
+        assert together[k].sum() == pytest.approx(prior.sum() + times[start:end].sum())
+
+
 def test_comments_without_a_topic_are_counted_too(spark):
     rows = [("a", ["song", "guitar"])] * 8 + [("a", []), ("b", []), ("b", ["guitar"])]
     words = spark.createDataFrame(rows, "channel_id string, words array<string>")
