@@ -211,6 +211,31 @@ def audience_communities(circles: DataFrame, one_in: int = 50) -> DataFrame:
     )
 
 
+def nearest_channels(members: DataFrame, similar: DataFrame, k: int) -> DataFrame:
+    """For each circle, the summed similarity of channels outside it, with its ``k`` most similar ones among them.
+
+    ``members`` holds each ``circle`` with its channels (``a``) and their number
+    (``size``), ``similar`` each pair of similar channels (``a``, ``b``, ``alike``) both ways
+    round.  A well-known channel is similar to nearly all others, so only the upper part of
+    its list is read.  If one member alone has enough neighbours of at least some similarity,
+    the ``k`` best sums reach that too, and one of the ``size`` terms of such a sum is at
+    least its ``size``-th part.  Channels found so are then summed over all members.
+    """
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("alike"), "b"))
+    # Level n holds the places from 2 ** n up to the next level.
+    similar = saved(similar.withColumn("level", F.floor(F.log2(place))), "similar-channels")
+    levels = similar.groupBy("a", "level").agg(F.max("alike").alias("top"))
+    # So many neighbours that k remain when the other members are left out.
+    enough = F.col("level") == F.ceil(F.log2(F.col("size") + k - 1))
+    sure = F.max(F.when(enough, F.col("top"))).over(Window.partitionBy("circle"))
+    # A little less, as sums are rounded.
+    least = F.coalesce(sure / F.col("size") * (1 - 1e-9), F.lit(0.0))
+    wanted = members.join(levels, "a").withColumn("least", least).where("top >= least").select("circle", "a", "level", "least")
+    found = wanted.join(similar, ["a", "level"]).where("alike >= least").select("circle", "b").distinct()
+    found = found.join(members.select("circle", F.col("a").alias("b")), ["circle", "b"], "left_anti")
+    return found.join(members, "circle").join(similar, ["a", "b"]).groupBy("circle", "b").agg(F.sum("alike").alias("score"))
+
+
 def likely_channels(comments: DataFrame, videos: DataFrame, k: int = 3) -> DataFrame:
     """For each comment author, ``k`` channels they don't know yet, the likeliest to interest them first.
 
@@ -222,30 +247,29 @@ def likely_channels(comments: DataFrame, videos: DataFrame, k: int = 3) -> DataF
     """
     heard = comments.where(F.col("author").isNotNull()).select("video_id", "author").distinct()
     channels = videos.where(F.col("channel_id").isNotNull()).select("video_id", "channel_id")
-    known = heard.join(channels, "video_id").groupBy("author").agg(F.sort_array(F.collect_set("channel_id")).alias("channels"))
+    # Numbers sort like the names and take less room.
+    names = channels.select("channel_id").distinct().orderBy("channel_id").withColumn("b", F.monotonically_increasing_id())
+    names = saved(names, "channel-numbers")
+    known = heard.join(channels.join(names, "channel_id"), "video_id").groupBy("author").agg(F.sort_array(F.collect_set("b")).alias("channels"))
     known = saved(known, "known-channels")
-    circles = saved(known.groupBy("channels").agg(F.count("*").alias("n_authors")), "audience-circles")
+    circles = known.groupBy("channels").agg(F.count("*").alias("n_authors")).withColumn("circle", F.monotonically_increasing_id())
+    circles = saved(circles, "audience-circles")
+    members = circles.select("circle", F.size("channels").alias("size"), F.explode("channels").alias("a"))
     pairs = audience_overlap(circles)
     alike = F.col("shared_authors") / F.sqrt(F.col("authors_a") * F.col("authors_b"))
     both = F.array(F.struct(F.col("channel_a").alias("a"), F.col("channel_b").alias("b")), F.struct(F.col("channel_b").alias("a"), F.col("channel_a").alias("b")))
-    similar = pairs.select(alike.alias("alike"), F.inline(both))
-    near = (
-        circles.select("channels", F.explode("channels").alias("a"))
-        .join(similar, "a")
-        .where(~F.array_contains("channels", F.col("b")))
-        .groupBy("channels", "b")
-        .agg(F.sum("alike").alias("score"))
-    )
+    near = nearest_channels(members, pairs.select(alike.alias("alike"), F.inline(both)), k)
     sizes = circles.select("n_authors", F.explode("channels").alias("b")).groupBy("b").agg(F.sum("n_authors").alias("n"))
     place = F.row_number().over(Window.orderBy(F.desc("n"), "b"))
     popular = saved(sizes.select("b", place.alias("place")), "popular-channels")
     # Among as many popular channels as an author knows and k more, k are new.
     spare = (
-        circles.select("channels", F.explode(F.sequence(F.lit(1), F.size("channels") + k)).alias("place"))
+        circles.select("circle", "channels", F.explode(F.sequence(F.lit(1), F.size("channels") + k)).alias("place"))
         .join(popular, "place")
         .where(~F.array_contains("channels", F.col("b")))
-        .select("channels", "b", (-F.col("place")).cast("double").alias("score"))
+        .select("circle", "b", (-F.col("place")).cast("double").alias("score"))
     )
-    best = near.unionByName(spare).groupBy("channels", "b").agg(F.max("score").alias("score"))
-    best = top_k(best, k, [F.desc("score"), F.col("b")], by=["channels"])
-    return known.join(best, "channels").select("author", "rank", F.col("b").alias("channel_id"), "score")
+    best = near.unionByName(spare).groupBy("circle", "b").agg(F.max("score").alias("score"))
+    best = top_k(best, k, [F.desc("score"), F.col("b")], by=["circle"]).join(names, "b")
+    best = circles.select("circle", "channels").join(best, "circle")
+    return known.join(best, "channels").select("author", "rank", "channel_id", "score")

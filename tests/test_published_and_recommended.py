@@ -75,6 +75,26 @@ def test_recommended_channels_are_new_and_alike(spark):
         assert sorted((s for _, s in found), reverse=True) == [s for _, s in found]
 
 
+def test_only_the_nearest_channels_of_a_well_known_one_are_summed(spark):
+    # Channel 0 is similar to all others; most of its similarities are small, and some are equal.
+    rng = random.Random(3)
+    alike = {(0, b): round(0.5 / b**0.5, 2) for b in range(1, 600)}
+    alike |= {(a, b): rng.choice([0.05, 0.1, 0.4]) for a in range(1, 600) for b in rng.sample(range(a, 600), min(4, 600 - a)) if a < b}
+    alike |= {(b, a): s for (a, b), s in alike.items()}
+    circles = {n: {0, *rng.sample(range(1, 600), n % 4)} for n in range(200)} | {200: {7}, 201: set(range(0, 600, 9)), 202: set(range(600))}
+    members = spark.createDataFrame([(n, len(c), a) for n, c in circles.items() for a in c], "circle long, size int, a long")
+    similar = spark.createDataFrame([(a, b, s) for (a, b), s in alike.items()], "a long, b long, alike double")
+    got = {n: {} for n in circles}
+    for r in audience.nearest_channels(members, similar, 3).collect():
+        got[r.circle][r.b] = r.score
+    for n, own in circles.items():
+        sums = {b: sum(alike.get((a, b), 0) for a in own) for b in set(range(600)) - own}
+        best = lambda found: sorted((-round(s, 9), b) for b, s in found.items() if s)[:3]
+        assert best(got[n]) == best(sums)
+        assert got[n] == pytest.approx({b: sums[b] for b in got[n]})
+    assert sum(len(got[n]) for n in range(200)) < 200 * 600 / 5
+
+
 def test_comments_side_by_side_get_the_topics_they_get_alone():
     rng = np.random.default_rng(4)
     sizes = rng.integers(1, 30, 200)
